@@ -234,9 +234,12 @@ def place_orders_job(spark: SparkSession, root: str) -> DataFrame:
     """Place logged checkouts; publish the orders and lines with the placed ones appended."""
     out = work_dir(spark, "place_orders")
     m = read_snapshot(spark, root)
-    outcomes, new_orders, new_lines = lifecycle.place_orders(
-        scan_table(spark, root, "cart_events"), m.menu_items, m.dining_tables, m.dine_orders, m.users, m.order_items
+    events = scan_table(spark, root, "cart_events")
+    seg = materialize(lifecycle.cart_segments(events, m.menu_items, m.dining_tables, m.dine_orders), f"{out}/segments")
+    decisions = materialize(
+        lifecycle.checkout_decisions(events, m.dining_tables, m.dine_orders, m.users, seg), f"{out}/decisions"
     )
+    outcomes, new_orders, new_lines = lifecycle.checkout_results(decisions, m.dine_orders, m.order_items, seg)
     return _publish(
         spark, out,
         {"dine_orders": m.dine_orders.unionByName(new_orders.select(*m.dine_orders.columns)),
