@@ -47,6 +47,22 @@ def row_counts(m: Snapshot) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def lookup(df: DataFrame, column: str, keys: DataFrame, *, natural: bool = False) -> DataFrame:
+    """At most one row of ``df`` per requested key; none on a miss.
+
+    ``keys`` has a column named ``column``.  On a non-unique column the row
+    with the lowest id wins.  With ``natural`` the match ignores case, accents
+    and surrounding white space (names and emails).  The winner per key is a
+    ``min`` over a struct led by the id, so a key matching very many rows is
+    reduced map-side; the keys are matched with a semi join, not collected.
+    """
+    key = fold_key(column) if natural else F.col(column)
+    wanted = keys.select(key.alias("_k")).distinct()
+    rows = df.withColumn("_k", key).join(wanted, "_k", "left_semi")
+    best = rows.groupBy("_k").agg(F.min(F.struct("id", *[c for c in df.columns if c != "id"])).alias("_r"))
+    return best.select(*[F.col(f"_r.{c}").alias(c) for c in df.columns])
+
+
 def lookup_users_by_email(users: DataFrame, requested: DataFrame) -> DataFrame:
     """Resolve requested emails to accounts.
 

@@ -267,6 +267,11 @@ def pending_notifications(m: Snapshot) -> DataFrame:
     return with_table_name(o, m).select("id", "table_id", "table_name", "created_at").orderBy(F.desc("id"))
 
 
+def pending_count(m: Snapshot) -> DataFrame:
+    """One row ``pending``: the number of orders awaiting the front desk."""
+    return m.dine_orders.agg(F.count_if(F.col("status") == "pending").cast("bigint").alias("pending"))
+
+
 def kitchen_queue(m: Snapshot) -> DataFrame:
     """Ticket lines of every active account order, oldest order first.
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderdeck.functions import fold_key
+from orderdeck.sources.snapshot import insert_missing
 from orderdeck.sources.tables import Snapshot
 
 #: Default dining tables: names 'Table 1' to 'Table 5', all available.
@@ -53,31 +53,13 @@ def seed_defaults(
         "pos int, name string, email string, role string",
     )
 
-    def missing(seeds: DataFrame, table: DataFrame, key: str) -> DataFrame:
-        present = table.select(fold_key(key).alias("_k")).distinct().withColumn("_present", F.lit(True))
-        return F.broadcast(seeds.withColumn("_k", fold_key(key))).join(present, "_k", "left").withColumn(
-            "inserted", F.col("_present").isNull()
-        ).drop("_k", "_present")
-
-    def new_rows(flagged: DataFrame, table: DataFrame) -> DataFrame:
-        base = F.broadcast(table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base")).withColumn("_one", F.lit(1)))
-        return (
-            flagged.filter("inserted").withColumn("_one", F.lit(1)).join(base, "_one")
-            .withColumn("id", (F.col("_base") + F.col("pos")).cast("bigint"))
-            .withColumn("created_at", F.lit(None).cast("timestamp_ntz"))
-        )
-
-    t = missing(tables, m.dining_tables, "name")
-    c = missing(cats, m.menu_categories, "name")
-    u = missing(staff, m.users, "email")
+    new_tables, t = insert_missing(m.dining_tables, tables, "name")
+    new_cats, c = insert_missing(m.menu_categories, cats, "name")
+    new_users, u = insert_missing(m.users, staff, "email")
     report = reduce(DataFrame.unionByName, [
         t.select(F.lit("dining_tables").alias("table_name"), F.col("name").alias("natural_key"), "inserted"),
         c.select(F.lit("menu_categories").alias("table_name"), F.col("name").alias("natural_key"), "inserted"),
         u.select(F.lit("users").alias("table_name"), F.col("email").alias("natural_key"), "inserted"),
     ])
-    out = m.replace(
-        dining_tables=m.dining_tables.unionByName(new_rows(t, m.dining_tables).select(*m.dining_tables.columns)),
-        menu_categories=m.menu_categories.unionByName(new_rows(c, m.menu_categories).select(*m.menu_categories.columns)),
-        users=m.users.unionByName(new_rows(u, m.users).select(*m.users.columns)),
-    )
+    out = m.replace(dining_tables=new_tables, menu_categories=new_cats, users=new_users)
     return report, out

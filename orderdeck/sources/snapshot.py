@@ -61,6 +61,35 @@ def read_written(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*OPERATIONAL[name].fieldNames())
 
 
+def insert_missing(table: DataFrame, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Append the ``rows`` whose natural ``key`` is absent from ``table``.
+
+    Keys compare ignoring case, accents and surrounding white space; existing
+    rows are never changed, so running it twice inserts nothing the second
+    time.  New rows take ids after the table's highest id, in the order of
+    ``rows``' column ``pos``.  Returns ``(new_table, flagged)`` where
+    ``flagged`` is ``rows`` with a boolean ``inserted``.
+    """
+    from orderdeck.functions import fold_key
+
+    present = table.select(fold_key(key).alias("_k")).distinct().withColumn("_present", F.lit(True))
+    flagged = (
+        F.broadcast(rows.withColumn("_k", fold_key(key)))
+        .join(present, "_k", "left")
+        .withColumn("inserted", F.col("_present").isNull())
+        .drop("_k", "_present")
+    )
+    base = F.broadcast(table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base")).withColumn("_one", F.lit(1)))
+    new = (
+        flagged.filter("inserted").withColumn("_one", F.lit(1)).join(base, "_one")
+        .withColumn("id", (F.col("_base") + F.col("pos")).cast("bigint"))
+    )
+    for field in table.schema.fields:
+        if field.name not in new.columns:
+            new = new.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return table.unionByName(new.select(*table.columns)), flagged
+
+
 def evolve_menu_items(df: DataFrame) -> DataFrame:
     """Menu items in the declared column order, adding ``half_plate_price`` if absent.
 

@@ -411,3 +411,24 @@ def test_seed_defaults_idempotent(m):
 def test_lookup_by_email(spark, m):
     req = spark.createDataFrame([(" ASHA@example.com ",), ("nobody@example.com",), ("",), (None,)], "email string")
     assert rows(catalog.lookup_users_by_email(m.users, req), "requested_email", "id") == [("ASHA@example.com", 1)]
+
+
+def test_generic_lookup_takes_lowest_id(spark, m):
+    keys = spark.createDataFrame([("Tea",), ("Chai",)], "name string")
+    got = catalog.lookup(m.menu_items, "name", keys)
+    assert rows(got, "id", "name") == [(3, "Tea")]
+    ci = catalog.lookup(m.users, "email", spark.createDataFrame([(" BEN@example.com",)], "email string"), natural=True)
+    assert rows(ci, "id") == [(2,)]
+
+
+def test_pending_count(m):
+    assert rows(orders.pending_count(m), "pending") == [(1,)]
+
+
+def test_profile_update_keeps_role(spark, m):
+    ts = T(2024, 2, 3)
+    feed = log(spark, "user_feed", [{"seq": 1, "ts": ts, "id": 3, "name": "Mo", "email": "mo@example.com", "role": "customer"}])
+    full, _ = changes.apply_user_feed(m.users, feed)
+    profile, _ = changes.apply_user_feed(m.users, feed, profile_only=True)
+    assert dict(rows(full, "id", "role"))[3] == "customer"
+    assert dict(rows(profile, "id", "role"))[3] == "manager"
