@@ -48,6 +48,11 @@ PAYMENTS = _schema(
     ("payment_status", T.StringType()), ("paid_at", TS), ("created_at", TS),
 )
 
+#: Tables stored partitioned by the month ('yyyy-MM') of ``created_at``, and
+#: the name of their partition column.  Readers expose the column (NULL for
+#: files written without partitions) so date filters can prune whole months.
+MONTH_PARTITIONED = {"dine_orders": "created_month"}
+
 #: The seven operational tables, in dependency order (parents first).
 OPERATIONAL = {
     "users": USERS,

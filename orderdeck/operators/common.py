@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderdeck.functions import amount, as_money_sum, day_range
-from orderdeck.model import CANCELLED
+from orderdeck.functions import amount, as_money_sum
+from orderdeck.model import CANCELLED, MONTH_PARTITIONED
 from orderdeck.sources.tables import Snapshot
 
 #: Dimension tables at or below this many rows are broadcast to the join.
@@ -40,23 +40,49 @@ def status_in(values, status: Column | str = "status") -> Column:
     return c.isin(list(values))
 
 
-def in_range(start: dt.date | str | None, end: dt.date | str | None, ts: str = "created_at") -> Column:
-    """Calendar-date range filter on ``ts``; no bound given means all time."""
-    if start is None and end is None:
-        return F.lit(True)
-    if start is None or end is None:
+def check_bounds(start, end) -> None:
+    """A report range is all time (no bounds) or both bounds."""
+    if (start is None) != (end is None):
         raise ValueError("give both start and end, or neither")
-    return day_range(ts, start, end)
+
+
+def created_between(df: DataFrame, start=None, end=None, ts: str = "created_at") -> DataFrame:
+    """Rows of ``df`` created from ``start`` to ``end`` (inclusive dates); each bound optional.
+
+    Besides the time range pushed into the Parquet scan, a month-partitioned
+    table gets the matching predicate on its partition column, so whole
+    months outside the range are never listed or read.  A NULL partition
+    value (files written without partitions) passes.
+    """
+    conds = []
+    if start is not None:
+        conds.append(on_or_after(start, ts))
+    if end is not None:
+        conds.append(on_or_before(end, ts))
+    part = MONTH_PARTITIONED.get("dine_orders")
+    if part in df.columns and (start is not None or end is not None):
+        lo = str(start)[:7] if start is not None else "0000-00"
+        hi = str(end)[:7] if end is not None else "9999-99"
+        conds.append(F.col(part).isNull() | F.col(part).between(lo, hi))
+    for cond in conds:
+        df = df.filter(cond)
+    return df
+
+
+def _day_start(d: dt.date | str) -> Column:
+    day = d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
+    return F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
 
 
 def on_or_after(start: dt.date | str, ts: str = "created_at") -> Column:
     """``ts`` falls on ``start`` or a later calendar date."""
-    return day_range(ts, start, dt.date.max - dt.timedelta(days=1))
+    return F.col(ts) >= _day_start(start)
 
 
 def on_or_before(end: dt.date | str, ts: str = "created_at") -> Column:
     """``ts`` falls on ``end`` or an earlier calendar date."""
-    return day_range(ts, dt.date.min, end)
+    day = end if isinstance(end, dt.date) else dt.date.fromisoformat(end)
+    return F.col(ts) < _day_start(day + dt.timedelta(days=1))
 
 
 def table_names(m: Snapshot) -> DataFrame:

@@ -15,10 +15,9 @@ from orderdeck.functions import amount, as_money_sum
 from orderdeck.model import ACTIVE, CLOSED, OCCUPYING, SETTLED
 from orderdeck.operators.common import (
     broadcast_if_small,
-    in_range,
+    check_bounds,
+    created_between,
     line_sums,
-    on_or_after,
-    on_or_before,
     order_totals,
     status_in,
     with_table_name,
@@ -82,7 +81,8 @@ def order_history(m: Snapshot, start: dt.date | str | None = None, end: dt.date
 
     All time unless both bounds are given.  Newest first, ties by id.
     """
-    o = m.dine_orders.filter(in_range(start, end))
+    check_bounds(start, end)
+    o = created_between(m.dine_orders, start, end)
     return _history(o, m).select("id", "table_name", "status", "created_at", "total").orderBy(
         F.desc_nulls_last("created_at"), F.desc("id")
     )
@@ -184,11 +184,7 @@ def filter_orders(
     Dates are inclusive calendar dates of ``created_at``; each bound applies on
     its own.  An empty status or ``all`` means no status filter.
     """
-    o = m.dine_orders
-    if start is not None:
-        o = o.filter(on_or_after(start))
-    if end is not None:
-        o = o.filter(on_or_before(end))
+    o = created_between(m.dine_orders, start, end)
     if status not in (None, "", "all"):
         o = o.filter(F.col("status") == status)
     return (
@@ -205,7 +201,8 @@ def sales_ledger(m: Snapshot, start=None, end=None, status: str | None = None) -
     ledger's settled sales figure is the sum of ``total`` over settled rows
     (see :func:`settled_sales`).
     """
-    o = m.dine_orders.filter(in_range(start, end))
+    check_bounds(start, end)
+    o = created_between(m.dine_orders, start, end)
     if status not in (None, "", "all"):
         o = o.filter(F.col("status") == status)
     return (

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from orderdeck.functions import amount, as_money_sum
 from orderdeck.model import SERVED
-from orderdeck.operators.common import broadcast_if_small, in_range, lines_of, not_cancelled
+from orderdeck.operators.common import broadcast_if_small, check_bounds, created_between, lines_of, not_cancelled
 from orderdeck.sources.tables import Snapshot
 
 
@@ -30,7 +30,8 @@ def counting_orders(m: Snapshot, start=None, end=None) -> DataFrame:
 
     With no bounds every order counts, dated or not.
     """
-    return m.dine_orders.filter(not_cancelled() & in_range(start, end))
+    check_bounds(start, end)
+    return created_between(m.dine_orders, start, end).filter(not_cancelled())
 
 
 def _sales_lines(m: Snapshot, start=None, end=None, *order_cols: str) -> DataFrame:
@@ -162,7 +163,8 @@ def served_daily_sales(m: Snapshot, start=None, end=None) -> DataFrame:
 
     All time unless both bounds are given; orders without a time are left out.
     """
-    orders = m.dine_orders.filter((F.col("status") == SERVED) & F.col("created_at").isNotNull() & in_range(start, end))
+    check_bounds(start, end)
+    orders = created_between(m.dine_orders, start, end).filter((F.col("status") == SERVED) & F.col("created_at").isNotNull())
     return (
         _by_day(lines_of(orders, m, "created_at"), "sale_date")
         .select("sale_date", as_money_sum(F.col("sales")).alias("total_sales"))
@@ -213,7 +215,8 @@ def served_statistics(m: Snapshot, start=None, end=None) -> DataFrame:
     without lines never count here.  The distinct order count is taken in two
     steps: lines are first summed per order, then the per-order rows counted.
     """
-    served = m.dine_orders.filter((F.col("status") == SERVED) & in_range(start, end))
+    check_bounds(start, end)
+    served = created_between(m.dine_orders, start, end).filter(F.col("status") == SERVED)
     per_order = lines_of(served, m).groupBy("order_id").agg(
         F.sum("amount").alias("sales"), F.sum("quantity").alias("items")
     )

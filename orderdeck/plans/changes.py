@@ -242,7 +242,7 @@ def place_orders_job(spark: SparkSession, root: str) -> DataFrame:
     outcomes, new_orders, new_lines = lifecycle.checkout_results(decisions, m.dine_orders, m.order_items, seg)
     return _publish(
         spark, out,
-        {"dine_orders": m.dine_orders.unionByName(new_orders.select(*m.dine_orders.columns)),
+        {"dine_orders": m.dine_orders.select(*new_orders.columns).unionByName(new_orders),
          "order_items": m.order_items.unionByName(new_lines.select(*m.order_items.columns))},
         {}, outcomes,
     )

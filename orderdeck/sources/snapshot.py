@@ -13,14 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderdeck.model import MENU_ITEMS, MONEY, OPERATIONAL
+from orderdeck.model import MENU_ITEMS, MONEY, MONTH_PARTITIONED, OPERATIONAL
 from orderdeck.sources.tables import Snapshot, scan_table, table_path
 
 #: Name of the completion marker folder inside a snapshot.
 MARKER = "_COMPLETE"
 
-#: Tables written partitioned by the month of ``created_at``.
-PARTITION_BY_MONTH = {"dine_orders": "created_month"}
 
 
 def write_table(df: DataFrame, root: str, name: str) -> None:
@@ -29,10 +27,10 @@ def write_table(df: DataFrame, root: str, name: str) -> None:
     Order headers are partitioned by the month of ``created_at``, so date
     filters prune whole months; the partition column is dropped again on read.
     """
-    writer_df = df
-    part = PARTITION_BY_MONTH.get(name)
+    writer_df = df.select(*OPERATIONAL[name].fieldNames())
+    part = MONTH_PARTITIONED.get(name)
     if part:
-        writer_df = df.withColumn(part, F.date_format("created_at", "yyyy-MM"))
+        writer_df = writer_df.withColumn(part, F.date_format("created_at", "yyyy-MM"))
         writer_df.write.mode("errorifexists").partitionBy(part).parquet(table_path(root, name))
     else:
         writer_df.write.mode("errorifexists").parquet(table_path(root, name))

@@ -6,7 +6,9 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderdeck.model import CHANGE_LOGS, OPERATIONAL
+from pyspark.sql import types as T
+
+from orderdeck.model import CHANGE_LOGS, MONTH_PARTITIONED, OPERATIONAL
 
 
 class SchemaMismatch(ValueError):
@@ -29,12 +31,15 @@ def scan_table(spark: SparkSession, root: str, name: str, *, strict: bool = Fals
     if schema is None:
         raise KeyError(f"unknown table {name!r}")
     path = table_path(root, name)
+    part = MONTH_PARTITIONED.get(name)
     if strict:
         stored = spark.read.parquet(path).schema
         want = [(f.name, f.dataType.simpleString()) for f in schema.fields]
-        have = [(f.name, f.dataType.simpleString()) for f in stored.fields]
+        have = [(f.name, f.dataType.simpleString()) for f in stored.fields if f.name != part]
         if sorted(want) != sorted(have):
             raise SchemaMismatch(f"{name}: stored {have} but declared {want}")
+    if part:
+        schema = T.StructType(schema.fields + [T.StructField(part, T.StringType(), True)])
     return spark.read.schema(schema).parquet(path)
 
 
