@@ -14,8 +14,6 @@ shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,7 +110,7 @@ def best_sellers(m: Snapshot, start, end, k: int = 10) -> DataFrame:
     )
     return (
         ranked.join(menu, "item_id", "left")
-        .join(F.broadcast(cats), "category_id", "left")
+        .join(broadcast_if_small(cats), "category_id", "left")
         .select("rank", "item_id", "name", "category", F.col("quantity_sold").alias("quantity"),
                 F.col("revenue").alias("sales"))
         .orderBy("rank")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import types as T
 
 from orderdeck.model import CHANGE_LOGS, MONTH_PARTITIONED, OPERATIONAL

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderdeck.model import CHANGE_LOGS, OPERATIONAL
 from orderdeck.operators import catalog, changes, floor, lifecycle, orders, quality, sales
-from orderdeck.sources.tables import read_snapshot, scan_table
+from orderdeck.sources.tables import read_snapshot
 
 T = dt.datetime
 
@@ -40,6 +40,7 @@ def write(folder: str, name: str, rows: list[dict]) -> None:
 
 
 def golden_tables(folder: str) -> None:
+    # People, emails and orders below are made up for the test.
     write(folder, "users", [
         {"id": 1, "name": "Asha", "email": "asha@example.com", "role": "customer"},
         {"id": 2, "name": "Ben", "email": "ben@example.com", "role": "customer"},
