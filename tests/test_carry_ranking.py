@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from orderdeck.operators.carry import carry_last, carry_next
+from orderdeck.operators.carry import Carried, carry, carry_last, carry_next
 from orderdeck.operators.ranking import ordered_position
 
 
@@ -62,3 +62,16 @@ def test_ordered_position_matches_row_number(spark):
         for pos, (_, k2) in enumerate(ordered, start=1):
             want[k2] = pos
     assert got == want
+
+
+@pytest.mark.parametrize("span", [5, 1 << 20])
+def test_several_values_in_one_pass(spark, span):
+    rows = make_events(span)
+    df = spark.createDataFrame(rows, "key long, seq long, value long")
+    got = carry(df, ["key"], [
+        Carried(F.col("value"), "back", forward=True, strict=True),
+        Carried(F.col("value"), "ahead", forward=False),
+    ], span=span).collect()
+    back, ahead = expected(rows, True, True), expected(rows, False, False)
+    assert {r["seq"]: r["back"] for r in got} == back
+    assert {r["seq"]: r["ahead"] for r in got} == ahead
