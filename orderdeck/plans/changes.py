@@ -10,10 +10,12 @@ does not recompute the job.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderdeck.operators import catalog, changes, floor, lifecycle, quality, seeds
+from orderdeck.operators import catalog, changes, floor, lifecycle, orders, quality, sales, seeds
 from orderdeck.plans.reports import REPORT_END, REPORT_START
 from orderdeck.session import materialize, work_dir
 from orderdeck.sources.snapshot import (
@@ -139,15 +141,14 @@ def add_missing_column_job(spark: SparkSession, root: str) -> DataFrame:
     return evolve_menu_items(spark.read.parquet(table_path(root, "menu_items")))
 
 
-def load_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
-    """Load the seven tables under their declared schemas into a new snapshot folder.
+def load_snapshot(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Load the seven tables under their declared schemas into the new snapshot folder ``out``.
 
     A stored file whose columns or types differ from the declaration fails
     the job.  Rows are kept as they are; order headers are partitioned by
     month; the completion marker is written last.  Returns ``(table_name,
     rows)`` counted from the written snapshot.
     """
-    out = work_dir(spark, "snapshot")
     m = read_snapshot(spark, root, strict=True)
     write_snapshot(m, out)
     counts = [
@@ -156,10 +157,12 @@ def load_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
         )
         for name, _ in m.items()
     ]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    return reduce(DataFrame.unionByName, counts)
+
+
+def load_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the current tables as a new snapshot folder; never overwrites an earlier one."""
+    return load_snapshot(spark, root, work_dir(spark, "snapshot"))
 
 
 # Replays -----------------------------------------------------------------
@@ -250,47 +253,47 @@ def place_orders_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Multi-part reports --------------------------------------------------------
 
-def front_desk_board_job(spark: SparkSession, root: str) -> DataFrame:
-    """The front-desk board, with the four status counts written beside it.
-
-    Both parts read the same snapshot.
-    """
-    from orderdeck.operators import orders
-
-    out = work_dir(spark, "front_desk_board")
+def publish_front_desk_board(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the front-desk board and, beside it, the four status counts of the same snapshot."""
     m = read_snapshot(spark, root)
     return _publish(spark, out, {}, {"status_counts": orders.status_counts(m)}, floor.front_desk_board(m))
 
 
-def sales_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """Manager sales report for the standard range, with its breakdowns written beside it.
+def front_desk_board_job(spark: SparkSession, root: str) -> DataFrame:
+    """The front-desk board, with the four status counts written beside it."""
+    return publish_front_desk_board(spark, root, work_dir(spark, "front_desk_board"))
+
+
+def publish_sales_report(spark: SparkSession, root: str, out: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Write a sales report for a date range and return its headline figures.
 
     The counting orders of the range and their lines are written once; the
     headline figures and the item, category, daily and best-seller breakdowns
-    are then computed from that one copy, so all parts agree.
+    (written beside the report) are computed from that one copy, so all
+    parts agree and read the same snapshot.
     """
-    from orderdeck.operators import sales
-
-    out = work_dir(spark, "sales_report")
     m = read_snapshot(spark, root)
-    orders_in = materialize(sales.counting_orders(m, REPORT_START, REPORT_END), f"{out}/orders")
+    orders_in = materialize(sales.counting_orders(m, start, end), f"{out}/orders")
     lines_in = materialize(
         m.order_items.join(orders_in.select(F.col("id").alias("order_id")), "order_id", "left_semi"), f"{out}/lines"
     )
     part = m.replace(dine_orders=orders_in, order_items=lines_in)
     extras = {
-        "popular_items": sales.popular_items(part, REPORT_START, REPORT_END),
-        "category_sales": sales.category_sales(part, REPORT_START, REPORT_END),
-        "period_sales": sales.period_sales(part, REPORT_START, REPORT_END),
-        "best_sellers": sales.best_sellers(part, REPORT_START, REPORT_END),
+        "popular_items": sales.popular_items(part, start, end),
+        "category_sales": sales.category_sales(part, start, end),
+        "period_sales": sales.period_sales(part, start, end),
+        "best_sellers": sales.best_sellers(part, start, end),
     }
-    return _publish(spark, out, {}, extras, sales.sales_summary(part, REPORT_START, REPORT_END))
+    return _publish(spark, out, {}, extras, sales.sales_summary(part, start, end))
+
+
+def sales_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Manager sales report for the standard range, with its breakdowns written beside it."""
+    return publish_sales_report(spark, root, work_dir(spark, "sales_report"))
 
 
 def item_daily_sales_job(spark: SparkSession, root: str) -> DataFrame:
     """Daily item fact table, written partitioned by the month of ``sale_date``."""
-    from orderdeck.operators import sales
-
     out = work_dir(spark, "item_daily_sales")
     facts = sales.item_daily_sales(read_snapshot(spark, root))
     path = f"{out}/item_daily_sales"
