@@ -333,3 +333,13 @@ GROUP BY 1, 2
 """
 
 SALES_REPORT_SQL = SALES_SUMMARY_SQL
+
+LEDGER_SETTLED_SALES_SQL = f"""
+SELECT CAST(COALESCE(SUM(i.quantity * i.price_at_order), 0) AS DECIMAL(38,2)) AS total_sales
+FROM dine_orders o JOIN order_items i ON i.order_id = o.id
+WHERE o.status IN ('completed', 'delivered', 'paid', 'served') AND {_RANGE}
+"""
+
+PENDING_COUNT_SQL = """
+SELECT CAST(COUNT(*) AS BIGINT) AS pending FROM dine_orders WHERE status = 'pending'
+"""

@@ -80,6 +80,16 @@ def sales_ledger_report(spark: SparkSession, root: str) -> DataFrame:
     return orders.sales_ledger(_m(spark, root), REPORT_START, REPORT_END)
 
 
+def ledger_settled_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    """The sales ledger's settled sales figure for the standard report range."""
+    return orders.settled_sales(orders.sales_ledger(_m(spark, root), REPORT_START, REPORT_END))
+
+
+def pending_count_report(spark: SparkSession, root: str) -> DataFrame:
+    """Number of orders awaiting the front desk, shown beside the pending list."""
+    return orders.pending_count(_m(spark, root))
+
+
 def filter_orders_report(spark: SparkSession, root: str) -> DataFrame:
     """Cancelled orders of the standard report range."""
     return orders.filter_orders(_m(spark, root), REPORT_START, REPORT_END, "cancelled")

@@ -48,6 +48,8 @@ CASES = [
     (R.available_items_report, S.AVAILABLE_ITEMS_SQL),
     (R.menu_catalog_report, S.MENU_CATALOG_SQL),
     (R.row_counts_report, S.ROW_COUNTS_SQL),
+    (R.ledger_settled_sales_report, S.LEDGER_SETTLED_SALES_SQL),
+    (R.pending_count_report, S.PENDING_COUNT_SQL),
 ]
 
 
