@@ -70,8 +70,9 @@ def lookup_users_by_email(users: DataFrame, requested: DataFrame) -> DataFrame:
     non-empty emails after stripping; a key matches a user whose email is equal
     ignoring case, accents and surrounding white space.  One row per matched
     key: ``(requested_email, id, name, email)`` of the matching user with the
-    lowest id.  The match is an equi-join on the collated key, reduced per key
-    with ``min`` over a struct led by the user id.
+    lowest id.  Users are first narrowed to the requested keys with a semi
+    join on the collated key, then reduced per key with ``min`` over a struct
+    led by the user id.
     """
     keys = (
         requested.select(blank_to_null(strip_text("email")).alias("requested_email"))
@@ -79,7 +80,11 @@ def lookup_users_by_email(users: DataFrame, requested: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("_k", fold_key("requested_email"))
     )
-    u = users.select(F.col("id"), "name", "email").withColumn("_k", fold_key("email"))
+    u = (
+        users.select(F.col("id"), "name", "email")
+        .withColumn("_k", fold_key("email"))
+        .join(keys.select("_k").distinct(), "_k", "left_semi")
+    )
     best = u.groupBy("_k").agg(F.min(F.struct("id", "name", "email")).alias("u"))
     return keys.join(best, "_k", "inner").select("requested_email", "u.id", "u.name", "u.email")
 

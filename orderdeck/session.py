@@ -8,16 +8,30 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are written for.  Adaptive execution re-plans joins and
-#: coalesces partitions at run time and splits skewed join partitions.
+#: coalesces partitions at run time and splits skewed join partitions; scan
+#: splits and shuffle partitions aim at about 256 MB each, which keeps every
+#: task's share in executor memory at any data size.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
 
+def cluster_shuffle_partitions(input_bytes: int, target_bytes: int = 256 << 20) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for an input of ``input_bytes``.
+
+    Adaptive execution coalesces small partitions afterwards, so starting
+    high is cheap; starting low leaves tasks that spill.  About 400,000 for
+    100 TB at the default target.
+    """
+    return max(8, -(-input_bytes // target_bytes))
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
     builder = SparkSession.builder.master(master).appName("orderdeck")
