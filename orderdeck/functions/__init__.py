@@ -11,6 +11,7 @@ from orderdeck.functions.exprs import (
     parse_quantity,
     strip_text,
     blank_to_null,
+    wall_clock_micros,
 )
 
 __all__ = [
@@ -24,4 +25,5 @@ __all__ = [
     "parse_quantity",
     "strip_text",
     "blank_to_null",
+    "wall_clock_micros",
 ]

@@ -105,3 +105,21 @@ def parse_money(raw: Column) -> tuple[Column, Column]:
     rounded = F.round(exact, 2)
     ok = plain & exact.isNotNull() & (exact >= 0) & (F.abs(rounded) < F.lit(100000000))
     return F.when(ok, rounded.cast(MONEY)), F.coalesce(ok, F.lit(False))
+
+
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``, as a long.
+
+    Built from the wall-clock fields, so it orders exactly like the value in
+    any session time zone (a cast to a zoned timestamp would not, across a
+    daylight-saving gap).
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    day = F.unix_date(F.to_date(c)).cast("bigint")
+    secs = F.date_part(F.lit("SECOND"), c)
+    return (
+        day * F.lit(86_400_000_000)
+        + F.hour(c).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(c).cast("bigint") * F.lit(60_000_000)
+        + (secs * F.lit(1_000_000)).cast("bigint")
+    )

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderdeck.functions import amount, as_money_sum
+from orderdeck.functions import amount, as_money_sum, wall_clock_micros
 from orderdeck.model import ACTIVE, CLOSED, OCCUPYING, SETTLED
 from orderdeck.operators.common import (
     broadcast_if_small,
@@ -247,7 +247,7 @@ def status_queue(m: Snapshot) -> DataFrame:
     o = m.dine_orders.filter(status_in(OCCUPYING)).select("id", "table_id", "status", "created_at")
     served = F.col("status") == "served"
     # One ascending sort key per queue: the served queue sorts on negated keys.
-    epoch = F.coalesce(F.unix_micros(F.col("created_at").cast("timestamp")), F.lit(-(2 ** 62)))
+    epoch = F.coalesce(wall_clock_micros("created_at"), F.lit(-(2 ** 62)))
     o = o.withColumn("k1", F.when(served, -epoch).otherwise(epoch)).withColumn(
         "k2", F.when(served, -F.col("id")).otherwise(F.col("id"))
     )

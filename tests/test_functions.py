@@ -58,3 +58,21 @@ def test_money_parsing_matches_python(spark):
 
 def test_plain_integer_rule_is_ascii_only():
     assert re.fullmatch(r"[+-]?[0-9]+", "١٢", flags=re.ASCII) is None
+
+
+def test_wall_clock_micros_orders_like_the_value_in_any_zone(spark):
+    import datetime as dt
+
+    from orderdeck.functions import wall_clock_micros
+
+    values = [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10, 3, 15), dt.datetime(2024, 11, 3, 1, 30),
+              dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(2024, 1, 1, 0, 0, 0, 1)]
+    df = spark.createDataFrame([(v,) for v in values], "ts timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r[0] for r in df.select(wall_clock_micros("ts")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    epoch = dt.datetime(1970, 1, 1)
+    assert got == [(v - epoch) // dt.timedelta(microseconds=1) for v in values]
