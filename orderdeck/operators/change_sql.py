@@ -2,8 +2,9 @@
 
 Written for DuckDB over views named after the tables and logs.  ``_strip``
 removes leading and trailing Unicode white space and ``_fold`` gives the
-case- and accent-insensitive comparison key.  Sequential rules that SQL
-cannot state without a recursive replay are checked against literal Python
+case- and accent-insensitive comparison key.  Status commands and line edits
+are stated as recursive replays, one change at a time per key; the cart
+rules, whose state is a whole cart, are checked against literal Python
 replays instead.
 """
 
@@ -133,3 +134,131 @@ AUDIT_CONSTRAINTS_SQL = "\nUNION\n".join([
     _orphan("dine_orders", "table_id", "dining_tables"), _orphan("order_items", "order_id", "dine_orders"),
     _orphan("order_items", "item_id", "menu_items"), _orphan("payments", "order_id", "dine_orders"),
 ])
+
+_GUARD = """(
+  (k.target = 'preparing' AND r.status = 'pending') OR (k.target = 'ready' AND r.status = 'preparing')
+  OR (k.target = 'served' AND r.status = 'ready')
+  OR (k.target = 'cancelled' AND r.status NOT IN ('served', 'cleared', 'cancelled')))"""
+
+# Replays every known order's commands one at a time (a recursive walk over
+# each order's commands in seq order), the literal statement of the guarded rules.
+_GUARDED_REPLAY = f"""
+c AS (SELECT DISTINCT seq, order_id, target FROM status_commands),
+k AS (SELECT c.*, ROW_NUMBER() OVER (PARTITION BY c.order_id ORDER BY c.seq) AS rn
+      FROM c JOIN dine_orders o ON o.id = c.order_id),
+r(order_id, rn, seq, target, outcome, status) AS (
+  SELECT o.id, 0, CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), o.status
+  FROM dine_orders o WHERE o.id IN (SELECT order_id FROM k)
+  UNION ALL
+  SELECT k.order_id, k.rn, k.seq, k.target,
+         CASE WHEN {_GUARD} THEN 'applied' ELSE 'refused' END,
+         CASE WHEN {_GUARD} THEN k.target ELSE r.status END
+  FROM r JOIN k ON k.order_id = r.order_id AND k.rn = r.rn + 1)
+"""
+
+APPLY_STATUS_COMMANDS_SQL = f"""
+WITH RECURSIVE {_GUARDED_REPLAY}
+SELECT seq, order_id, target, outcome, status AS status_after FROM r WHERE rn > 0
+UNION ALL
+SELECT seq, order_id, target, 'not_found', NULL FROM c WHERE order_id NOT IN (SELECT id FROM dine_orders)
+"""
+
+STREAM_ORDER_STATUS_SQL = f"""
+WITH RECURSIVE {_GUARDED_REPLAY}
+SELECT order_id, status, seq AS last_seq FROM r
+WHERE rn > 0 AND rn = (SELECT MAX(k2.rn) FROM k k2 WHERE k2.order_id = r.order_id)
+"""
+
+STREAM_DAILY_SUMMARY_SQL = f"""
+WITH RECURSIVE {_GUARDED_REPLAY},
+f AS (SELECT order_id, status FROM r
+      WHERE rn = (SELECT COALESCE(MAX(k2.rn), 0) FROM k k2 WHERE k2.order_id = r.order_id)),
+s AS (SELECT o.id, CAST(o.created_at AS DATE) AS day, COALESCE(f.status, o.status) AS status
+      FROM dine_orders o LEFT JOIN f ON f.order_id = o.id),
+t AS (SELECT order_id, SUM(quantity * price_at_order) AS total, SUM(quantity) AS units FROM order_items GROUP BY order_id)
+SELECT s.day, CAST(COALESCE(SUM(t.total), 0) AS DECIMAL(38,2)) AS total_sales, CAST(COUNT(*) AS BIGINT) AS total_orders,
+       CAST(COALESCE(SUM(t.units), 0) AS BIGINT) AS total_items
+FROM s LEFT JOIN t ON t.order_id = s.id
+WHERE s.day IS NOT NULL AND s.status IS DISTINCT FROM 'cancelled'
+GROUP BY s.day
+"""
+
+ADJUST_LINE_QUANTITIES_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT seq, line_id, op, quantity FROM line_ops WHERE op IN ('set', 'increase', 'decrease')),
+k AS (SELECT e.*, ROW_NUMBER() OVER (PARTITION BY e.line_id ORDER BY e.seq) AS rn
+      FROM e JOIN order_items i ON i.id = e.line_id),
+r(line_id, rn, seq, op, outcome, q) AS (
+  SELECT i.id, 0, CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(i.quantity AS BIGINT)
+  FROM order_items i WHERE i.id IN (SELECT line_id FROM k)
+  UNION ALL
+  SELECT k.line_id, k.rn, k.seq, k.op,
+         CASE WHEN k.quantity IS NULL OR k.quantity < 1 THEN 'invalid'
+              WHEN k.op IN ('set', 'increase') OR r.q > k.quantity THEN 'applied' ELSE 'too_low' END,
+         CASE WHEN k.quantity IS NULL OR k.quantity < 1 THEN r.q
+              WHEN k.op = 'set' THEN k.quantity WHEN k.op = 'increase' THEN r.q + k.quantity
+              WHEN r.q > k.quantity THEN r.q - k.quantity ELSE r.q END
+  FROM r JOIN k ON k.line_id = r.line_id AND k.rn = r.rn + 1)
+SELECT seq, line_id, op, outcome, CAST(q AS INTEGER) AS quantity_after FROM r WHERE rn > 0
+UNION ALL
+SELECT seq, line_id, op, 'not_found', CAST(NULL AS INTEGER) FROM e
+WHERE line_id IS NULL OR line_id NOT IN (SELECT id FROM order_items)
+"""
+
+_PLAIN = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
+
+
+def _money(x: str) -> str:
+    """Rounded money value of stripped text ``x``, NULL unless it is valid."""
+    exact = f"CASE WHEN regexp_matches({x}, {_PLAIN}) THEN TRY_CAST({x} AS DECIMAL(38,10)) END"
+    return (f"CASE WHEN ({exact}) >= 0 AND abs(round({exact}, 2)) < 100000000 "
+            f"THEN CAST(round({exact}, 2) AS DECIMAL(10,2)) END")
+
+
+VALIDATE_MENU_FEED_SQL = f"""
+WITH f AS (SELECT DISTINCT seq, id, name, category_id, category, price, half_plate_price, description, image, available
+           FROM menu_feed),
+s AS (SELECT seq, id, available,
+             NULLIF({_strip('name')}, '') AS name, NULLIF({_strip('category_id')}, '') AS cid,
+             NULLIF({_strip('category')}, '') AS label, NULLIF({_strip('price')}, '') AS price_raw,
+             NULLIF({_strip('half_plate_price')}, '') AS half_raw,
+             NULLIF({_strip('description')}, '') AS description, NULLIF({_strip('image')}, '') AS image
+      FROM f),
+p AS (SELECT s.*,
+             CASE WHEN cid IS NOT NULL THEN (CASE WHEN regexp_matches(cid, '^[0-9]+$') THEN TRY_CAST(cid AS BIGINT) END)
+                  ELSE CASE label WHEN 'Main-Course' THEN 1 WHEN 'Main Course' THEN 1 WHEN 'Appetizers' THEN 2
+                                  WHEN 'Beverages' THEN 3 WHEN 'Desserts' THEN 4 END END AS category_id,
+             {_money('price_raw')} AS price, {_money('half_raw')} AS half
+      FROM s),
+v AS (SELECT p.*,
+             CASE WHEN name IS NULL THEN 'name_required'
+                  WHEN cid IS NULL AND label IS NULL THEN 'category_required'
+                  WHEN price_raw IS NULL THEN 'price_required'
+                  WHEN category_id IS NULL THEN 'invalid_category'
+                  WHEN price IS NULL OR (half_raw IS NOT NULL AND half IS NULL) THEN 'invalid_price' END AS reason
+      FROM p)
+SELECT seq, id,
+       CASE WHEN reason IS NULL THEN name END AS name,
+       CASE WHEN reason IS NULL THEN CAST(category_id AS BIGINT) END AS category_id,
+       CASE WHEN reason IS NULL THEN price END AS price,
+       CASE WHEN reason IS NULL THEN half END AS half_plate_price,
+       CASE WHEN reason IS NULL THEN description END AS description,
+       CASE WHEN reason IS NULL THEN image END AS image,
+       CASE WHEN reason IS NULL THEN (available IS NOT NULL AND available <> '') END AS available,
+       reason
+FROM v
+"""
+
+SEED_DEFAULTS_SQL = f"""
+WITH s(table_name, natural_key) AS (VALUES
+  ('dining_tables', 'Table 1'), ('dining_tables', 'Table 2'), ('dining_tables', 'Table 3'),
+  ('dining_tables', 'Table 4'), ('dining_tables', 'Table 5'),
+  ('menu_categories', 'Main Course'), ('menu_categories', 'Momo'), ('menu_categories', 'Drinks'),
+  ('menu_categories', 'Dessert'),
+  ('users', 'manager@restaurant.com'), ('users', 'receptionist@restaurant.com'))
+SELECT table_name, natural_key,
+       CASE table_name
+         WHEN 'dining_tables' THEN NOT EXISTS (SELECT 1 FROM dining_tables d WHERE {_fold('d.name')} = {_fold('s.natural_key')})
+         WHEN 'menu_categories' THEN NOT EXISTS (SELECT 1 FROM menu_categories c WHERE {_fold('c.name')} = {_fold('s.natural_key')})
+         ELSE NOT EXISTS (SELECT 1 FROM users u WHERE {_fold('u.email')} = {_fold('s.natural_key')}) END AS inserted
+FROM s
+"""
