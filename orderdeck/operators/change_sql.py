@@ -262,3 +262,90 @@ SELECT table_name, natural_key,
          ELSE NOT EXISTS (SELECT 1 FROM users u WHERE {_fold('u.email')} = {_fold('s.natural_key')}) END AS inserted
 FROM s
 """
+
+# Within one email (or name) key, the first change passing the other checks
+# holds the key; later changes pass only when they edit the same account.
+_USER_CHECKS = f"""
+uf AS (SELECT DISTINCT seq, ts, id, name, email, role FROM user_feed),
+us AS (SELECT seq, ts, id, NULLIF({_strip('name')}, '') AS name, NULLIF({_strip('email')}, '') AS email,
+              CASE WHEN role IS NULL THEN 'customer' ELSE lower({_strip('role')}) END AS role FROM uf),
+ua AS (SELECT us.*, {_fold('us.email')} AS k,
+              CASE WHEN name IS NULL OR email IS NULL THEN 'missing_field'
+                   WHEN role NOT IN ('customer', 'receptionist', 'manager') THEN 'invalid_role'
+                   WHEN EXISTS (SELECT 1 FROM users u WHERE {_fold('u.email')} = {_fold('us.email')}
+                                AND (us.id IS NULL OR u.id <> us.id)) THEN 'duplicate_email' END AS r0
+       FROM us),
+uh AS (SELECT k, seq AS first_seq, id AS first_id FROM (
+         SELECT k, seq, id, ROW_NUMBER() OVER (PARTITION BY k ORDER BY seq) AS n FROM ua WHERE r0 IS NULL) WHERE n = 1),
+uv AS (SELECT ua.*, COALESCE(r0, CASE WHEN ua.seq <> uh.first_seq
+                                       AND NOT (ua.id IS NOT NULL AND uh.first_id IS NOT NULL AND ua.id = uh.first_id)
+                                      THEN 'duplicate_email' END) AS reason
+       FROM ua LEFT JOIN uh ON uh.k = ua.k)
+"""
+
+VALIDATE_USER_FEED_SQL = f"""
+WITH {_USER_CHECKS}
+SELECT seq, id, CASE WHEN reason IS NULL THEN name END AS name, CASE WHEN reason IS NULL THEN email END AS email,
+       CASE WHEN reason IS NULL THEN role END AS role, reason
+FROM uv
+"""
+
+APPLY_USER_FEED_SQL = f"""
+WITH {_USER_CHECKS},
+ok AS (SELECT * FROM uv WHERE reason IS NULL AND (id IS NULL OR id IN (SELECT id FROM users))),
+last AS (SELECT id, arg_max(name, seq) AS name, arg_max(email, seq) AS email, arg_max(role, seq) AS role
+         FROM ok WHERE id IS NOT NULL GROUP BY id)
+SELECT u.id, COALESCE(l.name, u.name) AS name, COALESCE(l.email, u.email) AS email, COALESCE(l.role, u.role) AS role
+FROM users u LEFT JOIN last l ON l.id = u.id
+UNION ALL
+SELECT (SELECT COALESCE(MAX(id), 0) FROM users) + 1 + seq, name, email, role FROM ok WHERE id IS NULL
+"""
+
+APPLY_TABLE_FEED_SQL = f"""
+WITH tf AS (SELECT DISTINCT seq, id, name FROM table_feed),
+ts0 AS (SELECT seq, id, NULLIF({_strip('name')}, '') AS name FROM tf),
+ta AS (SELECT ts0.*, {_fold('ts0.name')} AS k,
+              CASE WHEN name IS NULL THEN 'name_required'
+                   WHEN id IS NOT NULL AND id NOT IN (SELECT id FROM dining_tables) THEN 'not_found' END AS r0
+       FROM ts0),
+claims AS (SELECT k, seq, id FROM ta WHERE r0 IS NULL
+           UNION ALL SELECT {_fold('name')}, -1, id FROM dining_tables),
+th AS (SELECT k, seq AS first_seq, id AS first_id FROM (
+         SELECT k, seq, id, ROW_NUMBER() OVER (PARTITION BY k ORDER BY seq, id) AS n FROM claims) WHERE n = 1),
+tv AS (SELECT ta.*, COALESCE(r0, CASE WHEN ta.seq <> th.first_seq
+                                       AND NOT (ta.id IS NOT NULL AND th.first_id IS NOT NULL AND ta.id = th.first_id)
+                                      THEN 'duplicate_name' END) AS reason
+       FROM ta LEFT JOIN th ON th.k = ta.k),
+last AS (SELECT id, arg_max(name, seq) AS name FROM tv WHERE reason IS NULL AND id IS NOT NULL GROUP BY id)
+SELECT d.id, COALESCE(l.name, d.name) AS name, d.status FROM dining_tables d LEFT JOIN last l ON l.id = d.id
+UNION ALL
+SELECT (SELECT COALESCE(MAX(id), 0) FROM dining_tables) + 1 + seq, name, 'available' FROM tv
+WHERE reason IS NULL AND id IS NULL
+"""
+
+APPLY_MENU_FEED_SQL = VALIDATE_MENU_FEED_SQL.replace(
+    "SELECT seq, id,\n       CASE WHEN reason IS NULL THEN name END AS name,",
+    "SELECT seq, id, reason AS r0,\n       CASE WHEN reason IS NULL THEN name END AS name,",
+).replace("WITH f AS", "WITH mv AS (WITH f AS", 1) + """),
+checked AS (SELECT mv.*, COALESCE(r0, CASE WHEN id IS NOT NULL AND id NOT IN (SELECT id FROM menu_items) THEN 'not_found'
+                                          WHEN category_id NOT IN (SELECT id FROM menu_categories) THEN 'unknown_category'
+                                     END) AS final_reason
+            FROM mv),
+ok AS (SELECT * FROM checked WHERE final_reason IS NULL),
+last AS (SELECT id, max_by(struct_pack(name, price, half_plate_price, category_id, description, available), seq) AS v,
+                max_by(image, CASE WHEN image IS NOT NULL THEN seq END) AS image
+         FROM ok WHERE id IS NOT NULL GROUP BY id)
+SELECT m.id,
+       CASE WHEN l.id IS NULL THEN m.name ELSE l.v.name END AS name,
+       CASE WHEN l.id IS NULL THEN m.price ELSE l.v.price END AS price,
+       CASE WHEN l.id IS NULL THEN m.half_plate_price ELSE l.v.half_plate_price END AS half_plate_price,
+       CASE WHEN l.id IS NULL THEN m.category_id ELSE l.v.category_id END AS category_id,
+       CASE WHEN l.id IS NULL THEN m.description ELSE l.v.description END AS description,
+       COALESCE(l.image, m.image) AS image,
+       CASE WHEN l.id IS NULL THEN m.available ELSE l.v.available END AS available
+FROM menu_items m LEFT JOIN last l ON l.id = m.id
+UNION ALL
+SELECT (SELECT COALESCE(MAX(id), 0) FROM menu_items) + 1 + seq, name, price, half_plate_price, category_id,
+       description, image, available
+FROM ok WHERE id IS NULL
+"""
