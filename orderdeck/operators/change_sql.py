@@ -2,10 +2,9 @@
 
 Written for DuckDB over views named after the tables and logs.  ``_strip``
 removes leading and trailing Unicode white space and ``_fold`` gives the
-case- and accent-insensitive comparison key.  Status commands and line edits
-are stated as recursive replays, one change at a time per key; the cart
-rules, whose state is a whole cart, are checked against literal Python
-replays instead.
+case- and accent-insensitive comparison key.  Status commands, line edits and
+cart events are stated as recursive replays, one change at a time per key;
+the uniqueness rules of the feeds as "the first holder of a key" windows.
 """
 
 _WS = r"[\s\pZ\x{0b}\x{85}\x{1c}-\x{1f}]"
@@ -349,3 +348,105 @@ SELECT (SELECT COALESCE(MAX(id), 0) FROM menu_items) + 1 + seq, name, price, hal
        description, image, available
 FROM ok WHERE id IS NULL
 """
+
+# Cart rules, replayed one event at a time for every (session, item) that was
+# ever added: the walk visits the session's resets and scans and the events of
+# that item, in seq order.
+_CART_REPLAY = f"""
+ev AS (SELECT DISTINCT seq, session_id, channel, action, table_id, item_id, quantity FROM cart_events),
+busy AS (SELECT DISTINCT table_id FROM dine_orders WHERE status IN ('pending', 'preparing', 'ready')),
+pairs AS (SELECT DISTINCT session_id, item_id FROM ev WHERE action = 'add' AND item_id IS NOT NULL),
+steps AS (
+  SELECT p.session_id, p.item_id, e.seq, e.channel, e.action, e.table_id,
+         e.table_id IN (SELECT id FROM dining_tables) AS table_exists,
+         e.table_id IN (SELECT id FROM dining_tables) AND e.table_id NOT IN (SELECT table_id FROM busy) AS table_free,
+         CASE WHEN regexp_matches({_strip('e.quantity')}, '^[+-]?[0-9]+$')
+              THEN TRY_CAST({_strip('e.quantity')} AS INTEGER) END AS q,
+         ROW_NUMBER() OVER (PARTITION BY p.session_id, p.item_id ORDER BY e.seq) AS rn
+  FROM pairs p JOIN ev e ON e.session_id = p.session_id
+  WHERE e.action IN ('scan', 'clear', 'checkout', 'logout') OR e.item_id = p.item_id),
+walk(session_id, item_id, rn, scanned, scan_free, present, qty, created) AS (
+  SELECT session_id, item_id, 0, false, false, false, 0, CAST(NULL AS BIGINT) FROM pairs
+  UNION ALL
+  SELECT w.session_id, w.item_id, s.rn,
+    CASE WHEN s.action = 'scan' THEN true ELSE w.scanned END,
+    CASE WHEN s.action = 'scan' THEN COALESCE(s.table_free, false) ELSE w.scan_free END,
+    CASE WHEN s.action = 'scan' AND s.channel = 'guest' AND s.table_exists THEN false
+         WHEN s.action = 'clear' AND s.channel = 'guest' THEN false
+         WHEN s.action = 'checkout' THEN false
+         WHEN s.action = 'logout' AND s.channel <> 'guest' THEN false
+         WHEN s.action = 'remove' THEN false
+         WHEN s.action = 'set' AND w.present AND COALESCE(s.q, 1) <= 0 THEN false
+         WHEN s.action = 'add' AND m.id IS NOT NULL
+              AND (s.channel <> 'guest' OR (w.scanned AND w.scan_free AND m.available)) THEN true
+         ELSE w.present END,
+    CASE WHEN s.action = 'add' AND m.id IS NOT NULL
+              AND (s.channel <> 'guest' OR (w.scanned AND w.scan_free AND m.available))
+         THEN (CASE WHEN w.present THEN w.qty ELSE 0 END)
+              + CASE WHEN s.channel = 'guest' THEN 1 WHEN s.q >= 1 THEN s.q ELSE 1 END
+         WHEN s.action = 'set' AND w.present THEN COALESCE(s.q, 1)
+         ELSE w.qty END,
+    CASE WHEN s.action = 'add' AND m.id IS NOT NULL AND NOT w.present
+              AND (s.channel <> 'guest' OR (w.scanned AND w.scan_free AND m.available)) THEN s.seq
+         ELSE w.created END
+  FROM walk w JOIN steps s ON s.session_id = w.session_id AND s.item_id = w.item_id AND s.rn = w.rn + 1
+  LEFT JOIN menu_items m ON m.id = s.item_id AND s.action = 'add'),
+last AS (SELECT session_id, item_id, MAX(rn) AS rn FROM walk GROUP BY 1, 2),
+carts AS (SELECT w.session_id, w.item_id, m.name, m.price, CAST(w.qty AS INTEGER) AS quantity, w.created AS seq
+          FROM walk w JOIN last l USING (session_id, item_id, rn) JOIN menu_items m ON m.id = w.item_id
+          WHERE w.present)
+"""
+
+REPLAY_CARTS_SQL = f"""
+WITH RECURSIVE {_CART_REPLAY}
+SELECT session_id, item_id, name, price, quantity, seq FROM carts
+"""
+
+CART_TOTALS_SQL = f"""
+WITH RECURSIVE {_CART_REPLAY}
+SELECT session_id, CAST(SUM(price * quantity) AS DECIMAL(38,2)) AS total, CAST(SUM(quantity) AS BIGINT) AS units
+FROM carts GROUP BY session_id
+"""
+
+STREAM_CARTS_SQL = f"""
+WITH RECURSIVE {_CART_REPLAY}
+SELECT session_id, CAST(COUNT(*) AS BIGINT) AS lines, CAST(SUM(quantity) AS BIGINT) AS units,
+       CAST(SUM(price * quantity) AS DECIMAL(38,2)) AS total
+FROM carts GROUP BY session_id
+"""
+
+PLACE_ORDERS_SQL = f"""
+WITH RECURSIVE {_CART_REPLAY},
+before AS (SELECT s.seq, w.item_id, w.qty, m.price
+           FROM walk w JOIN steps s ON s.session_id = w.session_id AND s.item_id = w.item_id AND s.rn = w.rn + 1
+           JOIN menu_items m ON m.id = w.item_id
+           WHERE s.action = 'checkout' AND w.present AND w.qty > 0),
+cart AS (SELECT seq, COUNT(*) AS n, SUM(price * qty) AS total FROM before GROUP BY seq),
+co AS (SELECT e.seq, e.session_id, e.channel, c.user_id, e.table_id, COALESCE(k.n, 0) AS n,
+              CAST(COALESCE(k.total, 0) AS DECIMAL(38,2)) AS total
+       FROM ev e JOIN (SELECT DISTINCT seq, user_id FROM cart_events) c ON c.seq = e.seq
+       LEFT JOIN cart k ON k.seq = e.seq
+       WHERE e.action = 'checkout'),
+pre AS (SELECT co.*,
+          CASE WHEN channel = 'guest' THEN
+                 CASE WHEN table_id IS NULL THEN 'no_table' WHEN n = 0 THEN 'empty_cart'
+                      WHEN table_id NOT IN (SELECT id FROM dining_tables) THEN 'unknown_table'
+                      WHEN table_id IN (SELECT table_id FROM busy) THEN 'table_busy' END
+               ELSE
+                 CASE WHEN user_id IS NULL THEN 'no_user' WHEN n = 0 THEN 'empty_cart'
+                      WHEN table_id IS NULL THEN 'no_table'
+                      WHEN user_id NOT IN (SELECT id FROM users) OR table_id NOT IN (SELECT id FROM dining_tables)
+                      THEN 'unknown_key' END END AS r0
+        FROM co),
+firsts AS (SELECT table_id, MIN(seq) AS placed FROM pre
+           WHERE channel = 'guest' AND r0 IS NULL AND total > 0 GROUP BY table_id),
+d AS (SELECT pre.*,
+        COALESCE(r0, CASE WHEN channel <> 'guest' THEN 'placed'
+                          WHEN f.placed IS NOT NULL AND pre.seq > f.placed THEN 'table_busy'
+                          WHEN f.placed = pre.seq THEN 'placed' ELSE 'zero_total' END) AS outcome
+      FROM pre LEFT JOIN firsts f ON f.table_id = pre.table_id)
+SELECT seq, session_id, channel, outcome,
+       CASE WHEN outcome = 'placed' THEN (SELECT COALESCE(MAX(id), 0) FROM dine_orders) + 1 + seq END AS order_id,
+       total
+FROM d
+"""
