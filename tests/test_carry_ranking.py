@@ -75,3 +75,40 @@ def test_several_values_in_one_pass(spark, span):
     back, ahead = expected(rows, True, True), expected(rows, False, False)
     assert {r["seq"]: r["back"] for r in got} == back
     assert {r["seq"]: r["ahead"] for r in got} == ahead
+
+
+STATUSES = ["pending", "preparing", "ready", "served", "cancelled", "cleared", "paid", "Served", "on_hold"]
+TARGETS = ["pending", "preparing", "ready", "served", "cancelled", "cleared", "Ready", " served", "done"]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_guarded_replay_on_random_histories(spark, seed):
+    import datetime as dt
+
+    from orderdeck.model import DINE_ORDERS, STATUS_COMMANDS
+    from orderdeck.operators.lifecycle import apply_status_commands
+    from tests.bruteforce import guarded_ok
+
+    rnd = random.Random(seed)
+    orders = [(i, None, 1, rnd.choice(STATUSES), None, None) for i in range(1, 60)]
+    commands, seq = [], 0
+    for _ in range(700):
+        seq += rnd.randint(1, 3)
+        commands.append((seq, dt.datetime(2024, 1, 1), rnd.randint(1, 65), rnd.choice(TARGETS)))
+    o = spark.createDataFrame(orders, DINE_ORDERS)
+    c = spark.createDataFrame(commands + commands[:50], STATUS_COMMANDS)
+    out, new_orders = apply_status_commands(c, o)
+    status = {i: s for i, _, _, s, _, _ in orders}
+    want = {}
+    for s, _, oid, target in sorted(commands):
+        if oid not in status:
+            want[s] = ("not_found", None)
+            continue
+        if guarded_ok(status[oid], target):
+            status[oid] = target
+            want[s] = ("applied", target)
+        else:
+            want[s] = ("refused", status[oid])
+    got = {r["seq"]: (r["outcome"], r["status_after"]) for r in out.collect()}
+    assert got == want
+    assert {r["id"]: r["status"] for r in new_orders.collect()} == status
