@@ -433,3 +433,39 @@ def test_profile_update_keeps_role(spark, m):
     profile, _ = changes.apply_user_feed(m.users, feed, profile_only=True)
     assert dict(rows(full, "id", "role"))[3] == "customer"
     assert dict(rows(profile, "id", "role"))[3] == "manager"
+
+
+@pytest.mark.parametrize("seed", [5, 6, 7])
+def test_carts_and_checkouts_on_random_logs(spark, gold, seed):
+    import random
+    import shutil
+
+    from tests import bruteforce as B
+    from tests.compare import _key, _norm, spark_rows
+
+    rnd = random.Random(seed)
+    folder = tempfile.mkdtemp(prefix="orderdeck-carts-")
+    for name in os.listdir(gold):
+        shutil.copy(os.path.join(gold, name), folder)
+    actions = ["add"] * 6 + ["set", "set", "remove", "clear", "scan", "scan", "checkout", "checkout", "logout"]
+    quantities = [None, "", "2", " 3 ", "x", "0", "-1", "2.5", "1e2", "٣", "+4"]
+    events, seq = [], 0
+    for _ in range(600):
+        seq += rnd.randint(1, 2)
+        session = rnd.randint(1, 25)
+        channel = "guest" if session % 3 else "account"
+        events.append({
+            "seq": seq, "ts": T(2024, 2, 3), "session_id": session, "channel": channel,
+            "user_id": rnd.choice([None, 1, 2, 3, 77]) if channel == "account" else None,
+            "action": rnd.choice(actions), "table_id": rnd.choice([None, 1, 2, 3, 4, 5, 9]),
+            "item_id": rnd.choice([None, 1, 2, 3, 4, 5, 6]), "quantity": rnd.choice(quantities),
+        })
+    events += events[:40]
+    write(folder, "cart_events", events)
+    m2 = read_snapshot(spark, folder)
+    ev = spark.read.parquet(os.path.join(folder, "cart_events.parquet"))
+    carts = lifecycle.replay_carts(ev, m2.menu_items, m2.dining_tables, m2.dine_orders)
+    want_carts, want_checkouts = B.replay_carts(folder)
+    assert spark_rows(carts) == sorted((_norm(tuple(v)) for v in want_carts), key=_key)
+    out, _, _ = lifecycle.place_orders(ev, m2.menu_items, m2.dining_tables, m2.dine_orders, m2.users, m2.order_items)
+    assert spark_rows(out) == sorted((_norm(tuple(v)) for v in want_checkouts), key=_key)
