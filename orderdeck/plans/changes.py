@@ -63,6 +63,7 @@ def validate_user_feed_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def find_key_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Feed emails that already belong to another account."""
     m = read_snapshot(spark, root)
     return quality.find_key_conflicts(m.users, scan_table(spark, root, "user_feed"))
 
@@ -74,6 +75,7 @@ def lookup_users_by_email_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_constraints_job(spark: SparkSession, root: str) -> DataFrame:
+    """Key, not-null, length and foreign-key violations of the operational tables."""
     return quality.audit_constraints(read_snapshot(spark, root))
 
 
@@ -176,12 +178,14 @@ def apply_status_commands_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_status_commands_listed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Status commands replayed under the account staff rule."""
     m = read_snapshot(spark, root)
     outcomes, _ = lifecycle.apply_status_commands_listed(scan_table(spark, root, "status_commands"), m.dine_orders)
     return outcomes
 
 
 def overwrite_order_status_job(spark: SparkSession, root: str) -> DataFrame:
+    """Final status per order when every command overwrites it unchecked."""
     m = read_snapshot(spark, root)
     return lifecycle.overwrite_order_status(scan_table(spark, root, "status_commands"), m.dine_orders)
 
@@ -225,11 +229,13 @@ def price_new_lines_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_carts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every session's open cart at the end of the cart event log."""
     m = read_snapshot(spark, root)
     return lifecycle.replay_carts(scan_table(spark, root, "cart_events"), m.menu_items, m.dining_tables, m.dine_orders)
 
 
 def cart_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Value and units of every open cart."""
     return lifecycle.cart_totals(replay_carts_job(spark, root))
 
 
