@@ -169,11 +169,18 @@ def load_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Replays -----------------------------------------------------------------
 
+def _stager(out: str, name: str):
+    """A stage hook writing its frame to ``out/name`` once and reading it back."""
+    return lambda df: materialize(df, f"{out}/{name}")
+
+
 def apply_status_commands_job(spark: SparkSession, root: str) -> DataFrame:
     """Replay status commands under the guarded rules; publish the new orders table."""
     out = work_dir(spark, "apply_status_commands")
     m = read_snapshot(spark, root)
-    outcomes, new_orders = lifecycle.apply_status_commands(scan_table(spark, root, "status_commands"), m.dine_orders)
+    outcomes, new_orders = lifecycle.apply_status_commands(
+        scan_table(spark, root, "status_commands"), m.dine_orders, stage=_stager(out, "commands")
+    )
     return _publish(spark, out, {"dine_orders": new_orders}, {}, outcomes)
 
 
@@ -231,7 +238,11 @@ def price_new_lines_job(spark: SparkSession, root: str) -> DataFrame:
 def replay_carts_job(spark: SparkSession, root: str) -> DataFrame:
     """Every session's open cart at the end of the cart event log."""
     m = read_snapshot(spark, root)
-    return lifecycle.replay_carts(scan_table(spark, root, "cart_events"), m.menu_items, m.dining_tables, m.dine_orders)
+    out = work_dir(spark, "replay_carts")
+    return lifecycle.replay_carts(
+        scan_table(spark, root, "cart_events"), m.menu_items, m.dining_tables, m.dine_orders,
+        stage=_stager(out, "line_events"),
+    )
 
 
 def cart_totals_job(spark: SparkSession, root: str) -> DataFrame:
@@ -244,7 +255,10 @@ def place_orders_job(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "place_orders")
     m = read_snapshot(spark, root)
     events = scan_table(spark, root, "cart_events")
-    seg = materialize(lifecycle.cart_segments(events, m.menu_items, m.dining_tables, m.dine_orders), f"{out}/segments")
+    seg = materialize(
+        lifecycle.cart_segments(events, m.menu_items, m.dining_tables, m.dine_orders, _stager(out, "line_events")),
+        f"{out}/segments",
+    )
     decisions = materialize(
         lifecycle.checkout_decisions(events, m.dining_tables, m.dine_orders, m.users, seg), f"{out}/decisions"
     )
