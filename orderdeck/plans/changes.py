@@ -262,7 +262,7 @@ def place_orders_job(spark: SparkSession, root: str) -> DataFrame:
     decisions = materialize(
         lifecycle.checkout_decisions(events, m.dining_tables, m.dine_orders, m.users, seg), f"{out}/decisions"
     )
-    outcomes, new_orders, new_lines = lifecycle.checkout_results(decisions, m.dine_orders, m.order_items, seg)
+    outcomes, new_orders, new_lines = lifecycle.checkout_results(decisions, m.order_items, seg)
     return _publish(
         spark, out,
         {"dine_orders": m.dine_orders.select(*new_orders.columns).unionByName(new_orders),
