@@ -70,9 +70,10 @@ def day_range(ts: Column | str, start: dt.date | str, end: dt.date | str) -> Col
     can skip row groups; a NULL time is outside every range.
     """
     c = F.col(ts) if isinstance(ts, str) else ts
-    lo = dt.datetime.combine(_as_date(start), dt.time())
-    hi = dt.datetime.combine(_as_date(end) + dt.timedelta(days=1), dt.time())
-    return (c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz"))
+    lo = _as_date(start).isoformat()
+    hi = (_as_date(end) + dt.timedelta(days=1)).isoformat()
+    # Literals from text: no session time zone is involved.
+    return (c >= F.lit(f"{lo} 00:00:00").cast("timestamp_ntz")) & (c < F.lit(f"{hi} 00:00:00").cast("timestamp_ntz"))
 
 
 def is_plain_int(c: Column) -> Column:

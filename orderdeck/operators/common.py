@@ -70,8 +70,13 @@ def created_between(df: DataFrame, start=None, end=None, ts: str = "created_at")
 
 
 def _day_start(d: dt.date | str) -> Column:
+    """Midnight of a calendar date as a ``timestamp_ntz`` literal.
+
+    Built from text, so no session time zone is involved (a Python datetime
+    literal would pass through a zoned timestamp first).
+    """
     day = d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
-    return F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def on_or_after(start: dt.date | str, ts: str = "created_at") -> Column:
