@@ -13,8 +13,9 @@ found at later offsets.  The same refinement is spread over a cluster here:
   mostly share their bucket, so a document sends one entry for a run of about
   sixteen positions.
 * A bucket is refined by the identifiers of whole runs: a run that an earlier
-  document holds too is removed at once.  Only buckets that still hold
-  different runs are refined again, down to single ``span``-byte strings.
+  document holds too is removed at once.  Only runs that share their q-gram
+  and the bytes to one side of it with a different run are refined again, down
+  to single ``span``-byte strings.
 
 Entries that are equal within one task are merged before the shuffle, so a
 passage found in a third of all documents sends one entry from each task.
@@ -33,11 +34,11 @@ from pyspark.sql import types as T
 from orderdeck.llm.common import id_column, keep, prime_from, restore_id, short_lived_shuffles, split_by, text_size
 
 Q = 20
-LONGEST_RUN = 32
 GROUP_BYTES = 16 << 20
 BYTE_IDS = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 A, B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-SHIFT = np.uint64(31)
+SHIFT, HALF, MOST, MARK = (np.uint64(n) for n in (31, 32, 48, 16))
+PLACE, SIDE = np.uint64((1 << 28) - 1), np.uint64((1 << 16) - 1)
 
 ENTRIES = "part int, ids binary, bucket binary, run binary"
 FOUND = "part int, ids binary, at binary, until binary"
@@ -52,40 +53,49 @@ def refine(ids: np.ndarray, later: np.ndarray) -> np.ndarray:
     return out
 
 
-def string_ids(data: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each position: the identifier of its q-gram bucket and of its ``span``-byte string."""
-    ids, width, grams = BYTE_IDS[data], 1, None
-    q = min(Q, span)
-    while width < span:
-        if width < q and (step := min(width, q - width)) + width == q:
-            grams = refine(ids[: len(data) - q + 1], ids[step : step + len(data) - q + 1])
-        step = min(width, span - width)
-        ids = refine(ids[: len(ids) - step], ids[step:])
-        width += step
-    grams = ids if grams is None else grams
-    low, width, window = grams, 1, span - q + 1
+def string_ids(data: np.ndarray, *widths: int) -> list[np.ndarray]:
+    """For each of the growing ``widths``: the identifier of the string of that many bytes at each position."""
+    ids, width, out = BYTE_IDS[data], 1, []
+    for target in widths:
+        while 2 * width <= target:
+            ids = refine(ids[:-width], ids[width:])
+            width *= 2
+        step = target - width
+        out.append(refine(ids[: max(0, len(ids) - step)], ids[step:]) if step else ids)
+    return out
+
+
+def anchors(grams: np.ndarray, window: int) -> np.ndarray:
+    """Position of the smallest q-gram identifier in each window, the first one of equals."""
+    order = grams & ~PLACE | np.arange(len(grams), dtype=np.uint64) & PLACE
+    width = 1
     while width < window:
         step = min(width, window - width)
-        low = np.minimum(low[: len(low) - step], low[step:])
+        order = np.minimum(order[: len(order) - step], order[step:])
         width += step
-    return low, ids
+    at = np.arange(len(order))
+    return at + ((order & PLACE).astype(np.int64) - at & int(PLACE))
 
 
 def runs(data: np.ndarray, span: int) -> tuple[np.ndarray, ...]:
-    """Start, end, bucket and identifier of each run of positions in one bucket, and all string identifiers."""
-    low, ids = string_ids(data, span)
-    new = np.ones(len(low), bool)
-    np.not_equal(low[1:], low[:-1], out=new[1:])
-    start = np.flatnonzero(new)
-    length = np.diff(start, append=len(low))
-    if length.max() > LONGEST_RUN:
-        pieces = -(-length // LONGEST_RUN)
-        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        start = np.repeat(start, pieces) + nth * LONGEST_RUN
-        length = np.diff(start, append=len(low))
-    end = start + length
-    run = refine(ids[start], ids[end - 1]) + length.astype(np.uint64)
-    return start, end, low[start], run, ids
+    """Start, end, bucket and identifier of each run of positions with one anchor, and all string identifiers.
+
+    The bucket's upper half names the q-gram.  A string of ``span`` bytes around
+    it reaches at least half of the other bytes to its left or to its right, so
+    the lower half has a short mark for either side.
+    """
+    q = min(Q, span)
+    side = -(-(span - q) // 2)
+    grams, sides, ids = string_ids(data, q, q + side, span)
+    anchor = anchors(grams, span - q + 1)
+    start = np.flatnonzero(np.diff(anchor, prepend=-1))
+    end = np.append(start[1:], len(anchor))
+    anchor = anchor[start]
+    run = refine(ids[start], ids[end - 1]) + (end - start).astype(np.uint64)
+    left = np.where(anchor >= side, sides[np.maximum(anchor - side, 0)], run)
+    right = np.where(anchor < len(sides), sides[np.minimum(anchor, len(sides) - 1)], run)
+    bucket = grams[anchor] >> HALF << HALF | left >> MOST << MARK | right >> MOST
+    return start, end, bucket, run, ids
 
 
 def first_holders(ids: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,33 +145,35 @@ def find_repeats(docs: DataFrame, groups: int, buckets: int, span: int) -> DataF
                 bucket.append(b)
                 run.append(r)
             ids, bucket, run = _collect(ids, np.int64), _collect(bucket, np.uint64), _collect(run, np.uint64)
-            order, new, first = first_holders(ids, bucket, run)
-            ids, bucket, run = ids[order], bucket[order], run[order]
-            again = ids > first
-            rows = [(k, ids[new][p].tobytes(), bucket[new][p].tobytes(), run[new][p].tobytes()) for k, p in split_by((bucket[new] % np.uint64(buckets)).astype(np.int64))]
+            order, new, first = first_holders(ids, bucket >> HALF, run)
+            # in the order of the text, ids repeat and compress well
+            sent, again = np.sort(order[new]), np.sort(order[ids[order] > first])
+            part = ((bucket[sent] >> HALF) % np.uint64(buckets)).astype(np.int64)
+            rows = [(k, ids[p].tobytes(), bucket[p].tobytes(), run[p].tobytes()) for k, p in ((k, sent[p]) for k, p in split_by(part))]
             # what another document of this batch holds is settled: it goes straight to its own group
-            own = split_by(ids[again] % groups)
-            rows += [(-1 - k, ids[again][p].tobytes(), b"", run[again][p].tobytes()) for k, p in own]
+            rows += [(-1 - k, ids[p].tobytes(), b"", run[p].tobytes()) for k, p in ((k, again[p]) for k, p in split_by(ids[again] % groups))]
             yield from _table(rows, ("part", "ids", "bucket", "run")).to_batches()
 
     def settle_runs(table):
-        """Kind 1: an earlier document holds the run.  Kind 2: its bucket holds other runs, so look closer."""
+        """Kind 1: an earlier document holds the run.  Kind 2: another run resembles it, so look closer."""
         if table["part"][0].as_py() < 0:
             return _table([(-1 - table["part"][0].as_py(), 1, _joined(table, "ids", np.int64).tobytes(), _joined(table, "run", np.uint64).tobytes())], ("part", "kind", "ids", "run"))
         ids, bucket, run = _joined(table, "ids", np.int64), _joined(table, "bucket", np.uint64), _joined(table, "run", np.uint64)
-        order, new, first = first_holders(ids, bucket, run)
+        order, new, first = first_holders(ids, bucket >> HALF, run)
         ids, bucket, run = ids[order], bucket[order], run[order]
-        begins = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
-        sizes = np.diff(begins, append=len(bucket))
-        mixed = np.repeat(np.add.reduceat(new.astype(np.int64), begins), sizes) > 1
+        apart = np.flatnonzero(new)
+        mixed = np.zeros(len(ids), bool)
+        for marked in (bucket[apart] >> MARK, bucket[apart] >> HALF << HALF | bucket[apart] & SIDE):
+            _, which, count = np.unique(marked, return_inverse=True, return_counts=True)
+            mixed[apart] |= count[which] > 1
         rows = []
-        for kind, which in ((1, ids > first), (2, new & mixed)):
+        for kind, which in ((1, ids > first), (2, mixed)):
             i, r = ids[which], run[which]
             rows += [(k, kind, i[p].tobytes(), r[p].tobytes()) for k, p in split_by(i % groups)]
         return _table(rows, ("part", "kind", "ids", "run"))
 
     def look_closer(texts, verdicts):
-        """Intervals already settled (kind 1), and single strings of the mixed buckets (kind 2)."""
+        """Intervals already settled, for the documents' own group, and single strings of the other runs."""
         settled, mixed = {}, {}
         for kind, ids, run in zip(verdicts["kind"].to_pylist(), verdicts["ids"].to_pylist(), verdicts["run"].to_pylist(), strict=True):
             ids, run = np.frombuffer(ids, np.int64), np.frombuffer(run, np.uint64)
@@ -182,32 +194,34 @@ def find_repeats(docs: DataFrame, groups: int, buckets: int, span: int) -> DataF
                 where = np.repeat(start[hit] - np.cumsum(size) + size, size) + np.arange(size.sum())
                 ids.append(np.full(len(where), i, np.int64))
                 string.append(strings[where])
-                bucket.append(np.repeat(low[hit], size))
+                bucket.append(np.repeat(low[hit] >> HALF, size))
                 at.append(where.astype(np.int64))
         part = texts["part"][0].as_py() if len(texts) else 0
         ids, string, bucket, at = _collect(ids, np.int64), _collect(string, np.uint64), _collect(bucket, np.uint64), _collect(at, np.int64)
-        order, new, first = first_holders(ids, string, bucket)
-        ids, string, bucket, at = ids[order], string[order], bucket[order], at[order]
-        again = ids > first
+        order, _, first = first_holders(ids, string, bucket)
+        again = order[ids[order] > first]
         spans.append((ids[again], at[again], at[again] + span))
-        rows.append((part, 1, *(np.concatenate([s[k] for s in spans]).astype(np.int64).tobytes() for k in range(3)), b""))
+        rows.append((-1 - part, *(np.concatenate([s[k] for s in spans]).astype(np.int64).tobytes() for k in range(3)), b""))
         # all places of the first holder travel: each is removed if an earlier document turns up
-        i, s, b, a = ids[~again], string[~again], bucket[~again], at[~again]
-        rows += [(k, 2, i[p].tobytes(), a[p].tobytes(), s[p].tobytes(), b[p].tobytes()) for k, p in split_by((s % np.uint64(buckets)).astype(np.int64))]
-        return _table(rows, ("part", "kind", "ids", "at", "string", "bucket"))
+        sent = np.sort(order[ids[order] == first])
+        own = ((k, sent[p]) for k, p in split_by((string[sent] % np.uint64(buckets)).astype(np.int64)))
+        rows += [(k, ids[p].tobytes(), at[p].astype(np.int32).tobytes(), string[p].tobytes(), bucket[p].astype(np.uint32).tobytes()) for k, p in own]
+        return _table(rows, ("part", "ids", "at", "string", "bucket"))
 
     def settle_strings(table):
-        ids, at = _joined(table, "ids", np.int64), _joined(table, "at", np.int64)
-        order, _, first = first_holders(ids, _joined(table, "string", np.uint64), _joined(table, "bucket", np.uint64))
-        hit = ids[order] > first
-        i, a = ids[order][hit], at[order][hit]
+        part = table["part"][0].as_py()
+        if part < 0:  # settled before
+            return _table([(-1 - part, *(_joined(table, n, np.int64).tobytes() for n in ("ids", "at", "string")))], ("part", "ids", "at", "until"))
+        ids, at = _joined(table, "ids", np.int64), _joined(table, "at", np.int32).astype(np.int64)
+        order, _, first = first_holders(ids, _joined(table, "string", np.uint64), _joined(table, "bucket", np.uint32))
+        hit = order[ids[order] > first]
+        i, a = ids[hit], at[hit]
         return _table([(k, i[p].tobytes(), a[p].tobytes(), (a[p] + span).tobytes()) for k, p in split_by(i % groups)], ("part", "ids", "at", "until"))
 
     verdicts = keep(docs.select("id", "data").mapInArrow(send_runs, ENTRIES).groupBy("part").applyInArrow(settle_runs, "part int, kind int, ids binary, run binary"), "repeats-runs")
     closer = docs.select("part", "id", "data").groupBy("part").cogroup(verdicts.groupBy("part"))
-    closer = keep(closer.applyInArrow(look_closer, "part int, kind int, ids binary, at binary, string binary, bucket binary"), "repeats-strings")
-    strings = closer.filter("kind = 2").groupBy("part").applyInArrow(settle_strings, FOUND)
-    return closer.filter("kind = 1").select("part", "ids", "at", F.col("string").alias("until")).unionByName(strings)
+    closer = closer.applyInArrow(look_closer, "part int, ids binary, at binary, string binary, bucket binary")
+    return closer.groupBy("part").applyInArrow(settle_strings, FOUND)
 
 
 def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
