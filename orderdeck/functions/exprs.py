@@ -85,10 +85,12 @@ def parse_quantity(raw: Column | str) -> Column:
     """Integer quantity of a raw form value, NULL when it does not parse.
 
     A value parses when, stripped, it is an optional sign followed by ASCII
-    digits; '2.5', '1e2', 'x' and non-ASCII digits do not parse.
+    digits; '2.5', '1e2', 'x' and non-ASCII digits do not parse.  Values beyond
+    the integer range count as its nearest end.
     """
     s = strip_text(raw)
-    return F.when(is_plain_int(s), s.try_cast("int"))
+    end = F.when(s.startswith("-"), F.lit(-(2**31))).otherwise(F.lit(2**31 - 1))
+    return F.when(is_plain_int(s), F.coalesce(s.try_cast("int"), end))
 
 
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -102,9 +104,11 @@ def parse_money(raw: Column) -> tuple[Column, Column]:
     ``decimal(10,2)`` after rounding half up.  ``value`` is NULL unless ``ok``.
     """
     plain = raw.rlike(_PLAIN_DECIMAL)
-    exact = F.when(plain, raw.try_cast("decimal(38,10)"))
+    negative = raw.startswith("-") & raw.rlike("[1-9]")
+    # digits after the third cannot change a value that is rounded half up to two
+    exact = F.when(plain, F.regexp_extract(raw, r"^[+-]?([0-9]*\.?[0-9]{0,3})", 1).try_cast("decimal(38,3)"))
     rounded = F.round(exact, 2)
-    ok = plain & exact.isNotNull() & (exact >= 0) & (F.abs(rounded) < F.lit(100000000))
+    ok = plain & exact.isNotNull() & ~negative & (rounded < F.lit(100000000))
     return F.when(ok, rounded.cast(MONEY)), F.coalesce(ok, F.lit(False))
 
 

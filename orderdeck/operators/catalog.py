@@ -134,7 +134,8 @@ def delete_rows(m: Snapshot, table: str, ids: DataFrame) -> tuple[DataFrame, Sna
             effect(pays, "payments", "deleted"),
         ])
         return effects, m.replace(
-            dine_orders=gone(m.dine_orders, hit), order_items=gone(m.order_items, lines), payments=gone(m.payments, pays)
+            dine_orders=gone(m.dine_orders, hit), order_items=gone(m.order_items, hit, "order_id"),
+            payments=gone(m.payments, hit, "order_id"),
         )
 
     if table == "menu_items":

@@ -46,6 +46,11 @@ def check_bounds(start, end) -> None:
         raise ValueError("give both start and end, or neither")
 
 
+def both_or_none(start, end) -> tuple:
+    """The range of a report that covers all time unless both bounds are given."""
+    return (None, None) if start is None or end is None else (start, end)
+
+
 def created_between(df: DataFrame, start=None, end=None, ts: str = "created_at") -> DataFrame:
     """Rows of ``df`` created from ``start`` to ``end`` (inclusive dates); each bound optional.
 
@@ -129,13 +134,16 @@ def line_sums(m: Snapshot) -> DataFrame:
     )
 
 
-def with_total(orders: DataFrame, m: Snapshot, *, units: bool = False) -> DataFrame:
+def with_total(orders: DataFrame, m: Snapshot, *, units: bool = False, few: bool = False) -> DataFrame:
     """Add the computed ``total`` (and optionally ``units``) of each order.
 
     ``orders`` must have ``id``.  Lines are reduced per order before the join;
     an order without lines gets 0.00 and 0.  The stored ``total_amount`` is
-    never used.
+    never used.  With ``few``, for a selection of orders, other orders' lines
+    are left out before anything is summed.
     """
+    if few:
+        m = m.replace(order_items=m.order_items.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi"))
     sums = line_sums(m).withColumnRenamed("order_id", "id")
     out = orders.join(sums, "id", "left").withColumn(
         "total", as_money_sum(F.coalesce(F.col("total"), F.lit(0)))

@@ -90,7 +90,7 @@ def front_desk_board(m: Snapshot) -> DataFrame:
     """
     board = table_board(m)
     current = board.filter(F.col("current_order_id").isNotNull()).select(F.col("current_order_id").alias("id"))
-    totals = with_total(current, m).select(F.col("id").alias("current_order_id"), F.col("total").alias("current_total"))
+    totals = with_total(current, m, few=True).select(F.col("id").alias("current_order_id"), F.col("total").alias("current_total"))
     counts = m.dine_orders.filter(status_in(ACTIVE)).groupBy(F.col("table_id").alias("id")).agg(
         F.count("*").alias("active_orders")
     )
@@ -120,7 +120,7 @@ def table_recent_orders(m: Snapshot, k: int = 20) -> DataFrame:
         .filter(F.col("position") <= k)
         .withColumn("position", F.col("position").cast("int"))
     )
-    return with_total(top, m).select("table_id", "position", "id", "status", "created_at", "total").orderBy(
+    return with_total(top, m, few=True).select("table_id", "position", "id", "status", "created_at", "total").orderBy(
         "table_id", "position"
     )
 

@@ -15,6 +15,7 @@ from orderdeck.functions import amount, as_money_sum, wall_clock_micros
 from orderdeck.model import ACTIVE, CLOSED, OCCUPYING, SETTLED
 from orderdeck.operators.common import (
     broadcast_if_small,
+    both_or_none,
     check_bounds,
     created_between,
     line_sums,
@@ -71,9 +72,9 @@ def order_lines(m: Snapshot, order_id: int | None = None) -> DataFrame:
     )
 
 
-def _history(orders: DataFrame, m: Snapshot) -> DataFrame:
+def _history(orders: DataFrame, m: Snapshot, *, few: bool = False) -> DataFrame:
     o = orders.select("id", "table_id", "user_id", "status", "created_at")
-    return with_table_name(with_total(o, m), m)
+    return with_table_name(with_total(o, m, few=few), m)
 
 
 def order_history(m: Snapshot, start: dt.date | str | None = None, end: dt.date | str | None = None) -> DataFrame:
@@ -81,9 +82,9 @@ def order_history(m: Snapshot, start: dt.date | str | None = None, end: dt.date
 
     All time unless both bounds are given.  Newest first, ties by id.
     """
-    check_bounds(start, end)
+    start, end = both_or_none(start, end)
     o = created_between(m.dine_orders, start, end)
-    return _history(o, m).select("id", "table_name", "status", "created_at", "total").orderBy(
+    return _history(o, m, few=start is not None).select("id", "table_name", "status", "created_at", "total").orderBy(
         F.desc_nulls_last("created_at"), F.desc("id")
     )
 
@@ -153,8 +154,11 @@ def order_documents(m: Snapshot, order_id: int | None = None, table_id: int | No
         o = o.filter(F.col("id") == order_id)
     if table_id is not None:
         o = o.filter(F.col("table_id") == table_id)
+    items = m.order_items
+    if order_id is not None or table_id is not None:
+        items = items.join(o.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     menu = broadcast_if_small(m.menu_items.select(F.col("id").alias("item_id"), "name"))
-    lines = m.order_items.join(menu, "item_id", "left").select(
+    lines = items.join(menu, "item_id", "left").select(
         "order_id",
         F.struct(
             F.col("id").alias("line_id"), "item_id", "name", "quantity", "price_at_order",
@@ -203,10 +207,11 @@ def sales_ledger(m: Snapshot, start=None, end=None, status: str | None = None) -
     """
     check_bounds(start, end)
     o = created_between(m.dine_orders, start, end)
+    chosen = start is not None
     if status not in (None, "", "all"):
-        o = o.filter(F.col("status") == status)
+        o, chosen = o.filter(F.col("status") == status), True
     return (
-        _history(o, m)
+        _history(o, m, few=chosen)
         .withColumn("settled", F.coalesce(status_in(SETTLED), F.lit(False)))
         .select("id", "table_name", "status", "created_at", "total", "settled")
         .orderBy(F.desc_nulls_last("created_at"), F.desc("id"))
@@ -241,8 +246,8 @@ def status_queue(m: Snapshot) -> DataFrame:
 
     Active statuses queue oldest first (created_at, then id ascending); served
     orders newest first.  A NULL time counts as earlier than every time.  The
-    position is computed by a distributed ranking over a range partitioning,
-    so one large queue is not sorted by a single task.
+    position is counted up over calendar hours, so one large queue is not sorted
+    by a single task.
     """
     o = m.dine_orders.filter(status_in(OCCUPYING)).select("id", "table_id", "status", "created_at")
     served = F.col("status") == "served"
@@ -251,7 +256,7 @@ def status_queue(m: Snapshot) -> DataFrame:
     o = o.withColumn("k1", F.when(served, -epoch).otherwise(epoch)).withColumn(
         "k2", F.when(served, -F.col("id")).otherwise(F.col("id"))
     )
-    ranked = ordered_position(o, ["status"], ["k1", "k2"], "position")
+    ranked = ordered_position(o, ["status"], ["k1", "k2"], F.floor(F.col("k1") / 3_600_000_000), "position").drop("k1", "k2")
     return with_table_name(ranked, m).select("status", "id", "table_name", "created_at", "position")
 
 

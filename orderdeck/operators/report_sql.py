@@ -343,3 +343,23 @@ WHERE o.status IN ('completed', 'delivered', 'paid', 'served') AND {_RANGE}
 PENDING_COUNT_SQL = """
 SELECT CAST(COUNT(*) AS BIGINT) AS pending FROM dine_orders WHERE status = 'pending'
 """
+
+ORDER_HISTORY_RANGE_SQL = f"""
+WITH {_TOTALS}
+SELECT o.id, d.name AS table_name, o.status, o.created_at, t.total
+FROM dine_orders o JOIN t ON t.id = o.id LEFT JOIN dining_tables d ON d.id = o.table_id
+WHERE {_RANGE}
+ORDER BY o.created_at DESC, o.id DESC
+"""
+
+TABLE_ORDER_DOCUMENTS_SQL = f"SELECT * FROM ({ORDER_DOCUMENTS_SQL}) WHERE table_id = 1 ORDER BY id DESC"
+
+MONTHLY_PERIOD_SALES_SQL = f"""
+SELECT CAST(date_trunc('month', o.created_at) AS DATE) AS period,
+       CAST(SUM(i.quantity * i.price_at_order) AS DECIMAL(38,2)) AS sales
+FROM order_items i JOIN dine_orders o ON i.order_id = o.id
+WHERE {_COUNTS} AND {_RANGE}
+GROUP BY 1 ORDER BY 1
+"""
+
+SERVED_STATISTICS_RANGE_SQL = f"{SERVED_STATISTICS_SQL} AND {_RANGE}"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderdeck.functions import amount, as_money_sum
 from orderdeck.model import SERVED
-from orderdeck.operators.common import broadcast_if_small, check_bounds, created_between, lines_of, not_cancelled
+from orderdeck.operators.common import both_or_none, broadcast_if_small, check_bounds, created_between, lines_of, not_cancelled
 from orderdeck.sources.tables import Snapshot
 
 
@@ -161,7 +161,7 @@ def served_daily_sales(m: Snapshot, start=None, end=None) -> DataFrame:
 
     All time unless both bounds are given; orders without a time are left out.
     """
-    check_bounds(start, end)
+    start, end = both_or_none(start, end)
     orders = created_between(m.dine_orders, start, end).filter((F.col("status") == SERVED) & F.col("created_at").isNotNull())
     return (
         _by_day(lines_of(orders, m, "created_at"), "sale_date")
@@ -213,7 +213,7 @@ def served_statistics(m: Snapshot, start=None, end=None) -> DataFrame:
     without lines never count here.  The distinct order count is taken in two
     steps: lines are first summed per order, then the per-order rows counted.
     """
-    check_bounds(start, end)
+    start, end = both_or_none(start, end)
     served = created_between(m.dine_orders, start, end).filter(F.col("status") == SERVED)
     per_order = lines_of(served, m).groupBy("order_id").agg(
         F.sum("amount").alias("sales"), F.sum("quantity").alias("items")

@@ -317,7 +317,7 @@ def item_daily_sales_job(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "item_daily_sales")
     facts = sales.item_daily_sales(read_snapshot(spark, root))
     path = f"{out}/item_daily_sales"
-    facts.withColumn("sale_month", F.date_format("sale_date", "yyyy-MM")).write.mode("errorifexists").partitionBy(
+    facts.withColumn("sale_month", F.date_format("sale_date", "yyyy-MM")).hint("rebalance", "sale_month").write.mode("errorifexists").partitionBy(
         "sale_month"
     ).parquet(path)
     mark_complete(spark, out, ["item_daily_sales"])

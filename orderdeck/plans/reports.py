@@ -9,6 +9,7 @@ other parameters are one call away.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderdeck.operators import catalog, floor, orders, sales
 from orderdeck.sources.tables import read_snapshot
@@ -243,3 +244,23 @@ def menu_catalog_report(spark: SparkSession, root: str) -> DataFrame:
 def row_counts_report(spark: SparkSession, root: str) -> DataFrame:
     """Row count of each operational table."""
     return catalog.row_counts(_m(spark, root))
+
+
+def order_history_range_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every order created in the report range, with table name and total, newest first."""
+    return orders.order_history(_m(spark, root), REPORT_START, REPORT_END)
+
+
+def table_order_documents_report(spark: SparkSession, root: str) -> DataFrame:
+    """What a guest at table 1 sees: that table's orders as nested documents, newest id first."""
+    return orders.order_documents(_m(spark, root), table_id=1).orderBy(F.desc("id"))
+
+
+def monthly_period_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per month of the report range, oldest first."""
+    return sales.period_sales(_m(spark, root), REPORT_START, REPORT_END, grain="month")
+
+
+def served_statistics_range_report(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, units and order count over the served orders of the report range."""
+    return sales.served_statistics(_m(spark, root), REPORT_START, REPORT_END)

@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # state of the live views on local disk, not in executor memory
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -43,17 +45,25 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
     return spark
 
 
+def one_machine(master: str) -> bool:
+    """Whether the driver and all tasks run in one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    On a cluster this names shared storage and is used as is.  Only when it is
-    unset, as in a local test session, a fresh folder is created for it.
+    On a cluster this names shared storage and is used as is, and must be set:
+    executors cannot see each other's disks.  Only a local session without it
+    gets a fresh folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir")
+    if not configured and not one_machine(sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="orderdeck-ckpt-"))
     return sc.getCheckpointDir()
 

@@ -30,7 +30,8 @@ def write_table(df: DataFrame, root: str, name: str) -> None:
     writer_df = df.select(*OPERATIONAL[name].fieldNames())
     part = MONTH_PARTITIONED.get(name)
     if part:
-        writer_df = writer_df.withColumn(part, F.date_format("created_at", "yyyy-MM"))
+        # few files for a small month, and several tasks for a large one
+        writer_df = writer_df.withColumn(part, F.date_format("created_at", "yyyy-MM")).hint("rebalance", part)
         writer_df.write.mode("errorifexists").partitionBy(part).parquet(table_path(root, name))
     else:
         writer_df.write.mode("errorifexists").parquet(table_path(root, name))

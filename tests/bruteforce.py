@@ -54,7 +54,7 @@ def parse_int(raw):
     if not re.fullmatch(r"[+-]?[0-9]+", s, flags=re.ASCII):
         return None
     v = int(s)
-    return v if -(2 ** 31) <= v < 2 ** 31 else None
+    return min(max(v, -(2 ** 31)), 2 ** 31 - 1)
 
 
 def parse_money(raw):

@@ -55,7 +55,7 @@ def test_ordered_position_matches_row_number(spark):
     rnd = random.Random(7)
     rows = [(rnd.choice(["served"] * 8 + ["pending", "ready"]), rnd.randint(0, 50), i) for i in range(2000)]
     df = spark.createDataFrame(rows, "status string, k1 long, k2 long").repartition(5)
-    got = {r["k2"]: r["position"] for r in ordered_position(df, ["status"], ["k1", "k2"], "position").collect()}
+    got = {r["k2"]: r["position"] for r in ordered_position(df, ["status"], ["k1", "k2"], F.floor(F.col("k1") / 7), "position").collect()}
     want = {}
     for status in {s for s, _, _ in rows}:
         ordered = sorted((k1, k2) for s, k1, k2 in rows if s == status)
@@ -112,3 +112,25 @@ def test_guarded_replay_on_random_histories(spark, seed):
     got = {r["seq"]: (r["outcome"], r["status_after"]) for r in out.collect()}
     assert got == want
     assert {r["id"]: r["status"] for r in new_orders.collect()} == status
+
+
+def test_queue_positions_hold_for_any_partitioning(spark, sf001):
+    """Positions must not depend on how a range is sampled or on merged partitions."""
+    from pyspark.sql import Window
+
+    from orderdeck.operators.orders import status_queue
+    from orderdeck.sources.tables import read_snapshot
+
+    settings = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        queue = status_queue(read_snapshot(spark, sf001))
+        served = queue.filter("status = 'served'")
+        order = Window.partitionBy("status").orderBy(F.desc("created_at"), F.desc("id"))
+        assert served.withColumn("n", F.row_number().over(order)).filter("n <> position").count() == 0
+        assert served.select("position").distinct().count() == served.count() > 0
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

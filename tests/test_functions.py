@@ -76,3 +76,24 @@ def test_wall_clock_micros_orders_like_the_value_in_any_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     epoch = dt.datetime(1970, 1, 1)
     assert got == [(v - epoch) // dt.timedelta(microseconds=1) for v in values]
+
+
+def test_money_and_quantity_at_the_edges(spark):
+    from pyspark.sql import functions as F
+
+    from orderdeck.functions.exprs import parse_money, parse_quantity
+
+    money = {"-0.00000000001": None, "0.00499999999999": "0.00", "0.005": "0.01", "-0.00": "0.00", "99999999.994999": "99999999.99", "99999999.995": None, ".5": "0.50", "7.": "7.00"}
+    df = spark.createDataFrame([(k,) for k in money], "s string")
+    got = {r.s: None if r.v is None else str(r.v) for r in df.select("s", parse_money(F.col("s"))[0].alias("v")).collect()}
+    assert got == money
+    counts = {"-99999999999": -(2**31), "99999999999": 2**31 - 1, " 12 ": 12, "-" + "9" * 60: -(2**31), "1e2": None}
+    df = spark.createDataFrame([(k,) for k in counts], "s string")
+    assert {r.s: r.v for r in df.select("s", parse_quantity("s").alias("v")).collect()} == counts
+
+
+def test_shared_folder_is_needed_beyond_one_machine():
+    from orderdeck.session import one_machine
+
+    assert one_machine("local[4]") and one_machine("local")
+    assert not one_machine("local-cluster[3,2,1024]") and not one_machine("yarn")

@@ -66,7 +66,8 @@ def test_snapshot_rerun_is_identical_and_never_overwrites(spark, root):
 def test_mismatched_file_fails_strict_load(spark, root):
     bad = tempfile.mkdtemp(prefix="orderdeck-bad-")
     for name in os.listdir(root):
-        shutil.copy(os.path.join(root, name), bad)
+        if name != "payments.parquet":
+            shutil.copy(os.path.join(root, name), bad)
     table = pq.read_table(os.path.join(root, "payments.parquet")).drop(["paid_at"])
     pq.write_table(table, os.path.join(bad, "payments.parquet"))
     with pytest.raises(SchemaMismatch):

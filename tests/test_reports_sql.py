@@ -50,6 +50,10 @@ CASES = [
     (R.row_counts_report, S.ROW_COUNTS_SQL),
     (R.ledger_settled_sales_report, S.LEDGER_SETTLED_SALES_SQL),
     (R.pending_count_report, S.PENDING_COUNT_SQL),
+    (R.order_history_range_report, S.ORDER_HISTORY_RANGE_SQL),
+    (R.table_order_documents_report, S.TABLE_ORDER_DOCUMENTS_SQL),
+    (R.monthly_period_sales_report, S.MONTHLY_PERIOD_SALES_SQL),
+    (R.served_statistics_range_report, S.SERVED_STATISTICS_RANGE_SQL),
 ]
 
 
