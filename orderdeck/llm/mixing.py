@@ -53,7 +53,7 @@ def schedule(slots: Mapping[str | None, int]) -> list[tuple[str | None, int, int
         due = -(-(j + 1) * cycle // n)
         return j * cycle // n, due, (j + 1) * cycle % n == 0, -n, str(source), source, j
 
-    waiting = sorted(job(s, 0) for s in slots) if len(slots) < 2 else sorted((job(s, 0) for s in slots), key=lambda x: x[:5])
+    waiting = [job(s, 0) for s in slots]
     heap = [(x[0], x[4], x) for x in waiting]
     heapq.heapify(heap)
     ready: list[tuple] = []

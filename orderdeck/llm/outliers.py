@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from orderdeck.llm.common import keep
 
-SPACES = str.maketrans("", "", " \t\n\v\f\r")
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 #: The transformed statistics, each with the least spread that its groups are given.
