@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderdeck.functions import blank_to_null, fold_key, strip_text
 from orderdeck.model import OPERATIONAL
-from orderdeck.operators.common import broadcast_if_small
+from orderdeck.operators.common import broadcast_if_small, on_or_after
 from orderdeck.sources.tables import Snapshot
 
 _MENU_COLUMNS = ("id", "name", "price", "half_plate_price", "category_id", "description", "image", "available")
@@ -103,8 +103,9 @@ def delete_rows(m: Snapshot, table: str, ids: DataFrame) -> tuple[DataFrame, Sna
       deleted together with its items;
     * dining_tables: refused when any order names the table, else deleted.
 
-    Unknown ids are ignored.  Blockers are found with semi joins; deletes are
-    anti joins; nothing is collected to the driver.
+    Unknown ids are ignored.  Blockers are the distinct ids that lines or orders
+    name, reduced map-side so that a very popular item or table is one row per
+    task, and found with semi joins; deletes are anti joins.
     """
     req = ids.select(F.col("id").cast("bigint").alias("id")).distinct()
 
@@ -140,7 +141,7 @@ def delete_rows(m: Snapshot, table: str, ids: DataFrame) -> tuple[DataFrame, Sna
 
     if table == "menu_items":
         hit = m.menu_items.join(req, "id", "left_semi").select("id")
-        used = m.order_items.select(F.col("item_id").alias("id"))
+        used = m.order_items.select(F.col("item_id").alias("id")).distinct()
         refused = hit.join(used, "id", "left_semi")
         deleted = hit.join(used, "id", "left_anti")
         effects = effect(deleted, "menu_items", "deleted").unionByName(effect(refused, "menu_items", "refused"))
@@ -148,7 +149,7 @@ def delete_rows(m: Snapshot, table: str, ids: DataFrame) -> tuple[DataFrame, Sna
 
     if table == "menu_categories":
         hit = m.menu_categories.join(req, "id", "left_semi").select("id")
-        ordered_items = m.menu_items.join(m.order_items.select(F.col("item_id").alias("id")), "id", "left_semi")
+        ordered_items = m.menu_items.join(m.order_items.select(F.col("item_id").alias("id")).distinct(), "id", "left_semi")
         blocked = ordered_items.select(F.col("category_id").alias("id"))
         refused = hit.join(blocked, "id", "left_semi")
         deleted = hit.join(blocked, "id", "left_anti")
@@ -161,7 +162,7 @@ def delete_rows(m: Snapshot, table: str, ids: DataFrame) -> tuple[DataFrame, Sna
 
     if table == "dining_tables":
         hit = m.dining_tables.join(req, "id", "left_semi").select("id")
-        used = m.dine_orders.select(F.col("table_id").alias("id"))
+        used = m.dine_orders.select(F.col("table_id").alias("id")).distinct()
         refused = hit.join(used, "id", "left_semi")
         deleted = hit.join(used, "id", "left_anti")
         effects = effect(deleted, "dining_tables", "deleted").unionByName(effect(refused, "dining_tables", "refused"))
@@ -172,3 +173,59 @@ def delete_rows(m: Snapshot, table: str, ids: DataFrame) -> tuple[DataFrame, Sna
         return effect(hit, table, "deleted"), m.replace(**{table: gone(m.table(table), hit)})
 
     raise KeyError(f"unknown table {table!r}")
+
+
+def retired_records(m: Snapshot, since) -> dict[str, DataFrame]:
+    """Ids of records out of use since the date ``since``, per table.
+
+    A row is recent when created on or after ``since`` or at an unknown time;
+    recent rows are never retired.  Retired are customers and dining tables
+    without a recent order, menu items off offer, and categories whose items
+    are all retired or that have none.
+    """
+    def old(df: DataFrame) -> DataFrame:
+        return df.filter(F.col("created_at").isNotNull() & ~on_or_after(since))
+
+    recent = m.dine_orders.filter(F.col("created_at").isNull() | on_or_after(since))
+
+    def without_recent_order(df: DataFrame, key: str) -> DataFrame:
+        return df.select("id").join(recent.select(F.col(key).alias("id")).distinct(), "id", "left_anti")
+
+    items = old(m.menu_items).filter(~F.col("available"))
+    in_use = m.menu_items.join(items.select("id"), "id", "left_anti").select(F.col("category_id").alias("id"))
+    return {
+        "users": without_recent_order(old(m.users).filter(F.col("role") == "customer"), "user_id"),
+        "dining_tables": without_recent_order(old(m.dining_tables), "table_id"),
+        "menu_categories": old(m.menu_categories).select("id").join(in_use, "id", "left_anti"),
+        "menu_items": items.select("id"),
+    }
+
+
+def purge_effects(m: Snapshot, since) -> DataFrame:
+    """What deleting all :func:`retired_records` does: ``(table_name, id, effect)``.
+
+    The rules are those of :func:`delete_rows`.  Everything is judged on the
+    tables as given; categories go before items, so an item that goes with its
+    category is reported once.
+    """
+    parts = []
+    for table, ids in retired_records(m, since).items():
+        effects, m = delete_rows(m, table, ids)
+        parts.append(effects)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def with_effects(m: Snapshot, effects: DataFrame) -> Snapshot:
+    """The tables after a purge: deleted rows gone, cleared orders without their user."""
+    def rows(table: str, effect: str) -> DataFrame:
+        return effects.filter((F.col("table_name") == table) & (F.col("effect") == effect)).select("id")
+
+    cleared = rows("dine_orders", "cleared").withColumn("_cleared", F.lit(True))
+    orders = m.dine_orders.join(cleared, "id", "left").withColumn(
+        "user_id", F.when(F.col("_cleared").isNull(), F.col("user_id"))
+    )
+    return m.replace(
+        dine_orders=orders.select(*m.dine_orders.columns),
+        **{name: m.table(name).join(rows(name, "deleted"), "id", "left_anti")
+           for name in ("users", "dining_tables", "menu_items", "menu_categories")},
+    )

@@ -450,3 +450,32 @@ SELECT seq, session_id, channel, outcome,
        total
 FROM d
 """
+
+#: Purge of what has been out of use since July 2024.
+PURGE_RETIRED_RECORDS_SQL = """
+WITH recent AS (
+    SELECT user_id, table_id FROM dine_orders WHERE created_at IS NULL OR created_at >= TIMESTAMP '2024-07-01'
+),
+gone_users AS (
+    SELECT id FROM users WHERE role = 'customer' AND created_at < TIMESTAMP '2024-07-01'
+    AND NOT EXISTS (SELECT 1 FROM recent WHERE user_id = users.id)
+),
+old_tables AS (
+    SELECT id FROM dining_tables WHERE created_at < TIMESTAMP '2024-07-01'
+    AND NOT EXISTS (SELECT 1 FROM recent WHERE table_id = dining_tables.id)
+),
+old_items AS (SELECT id FROM menu_items WHERE NOT available AND created_at < TIMESTAMP '2024-07-01'),
+old_categories AS (
+    SELECT id FROM menu_categories c WHERE created_at < TIMESTAMP '2024-07-01' AND NOT EXISTS (
+        SELECT 1 FROM menu_items i WHERE i.category_id = c.id AND i.id NOT IN (SELECT id FROM old_items))
+),
+ordered AS (SELECT id, category_id FROM menu_items i WHERE EXISTS (SELECT 1 FROM order_items WHERE item_id = i.id))
+SELECT 'users' AS table_name, id, 'deleted' AS effect FROM gone_users
+UNION ALL SELECT 'dine_orders', id, 'cleared' FROM dine_orders WHERE user_id IN (SELECT id FROM gone_users)
+UNION ALL SELECT 'dining_tables', id,
+    CASE WHEN EXISTS (SELECT 1 FROM dine_orders WHERE table_id = t.id) THEN 'refused' ELSE 'deleted' END FROM old_tables t
+UNION ALL SELECT 'menu_items', id,
+    CASE WHEN id IN (SELECT id FROM ordered) THEN 'refused' ELSE 'deleted' END FROM old_items
+UNION ALL SELECT 'menu_categories', id,
+    CASE WHEN id IN (SELECT category_id FROM ordered) THEN 'refused' ELSE 'deleted' END FROM old_categories
+"""

@@ -19,6 +19,7 @@ from orderdeck.operators.common import (
     check_bounds,
     created_between,
     line_sums,
+    not_cancelled,
     order_totals,
     status_in,
     with_table_name,
@@ -396,3 +397,37 @@ __all__ = [
     "table_order_history",
     "user_order_history",
 ]
+
+
+def reconcile_payments(m: Snapshot) -> DataFrame:
+    """Orders whose completed payments differ from what they owe.
+
+    ``(order_id, status, due, paid, balance)``.  An order owes the value of its
+    lines, or nothing when its status is exactly 'cancelled' or the order does
+    not exist; ``status`` is NULL in the latter case.  Only payments in status
+    exactly 'completed' count.  A negative balance is an overpayment.
+
+    Orders, lines and payments are summed in one aggregation over their union,
+    which combines map-side; only orders that differ are joined to a status.
+    """
+    none = F.lit(None).cast("decimal(38,2)")
+    owing = m.dine_orders.select(
+        F.col("id").alias("order_id"), not_cancelled().cast("int").alias("owes"), none.alias("due"), none.alias("paid")
+    )
+    lines = m.order_items.select("order_id", F.lit(0).alias("owes"), amount().alias("due"), none.alias("paid"))
+    paid = m.payments.filter(F.col("payment_status") == "completed").select(
+        "order_id", F.lit(0).alias("owes"), none.alias("due"), F.col("amount").alias("paid")
+    )
+    sums = owing.unionByName(lines).unionByName(paid).groupBy("order_id").agg(
+        F.max("owes").alias("owes"), F.sum("due").alias("due"), F.sum("paid").alias("paid")
+    )
+    nothing = F.lit(0)
+    differ = sums.select(
+        "order_id",
+        as_money_sum(F.when(F.col("owes") == 1, F.coalesce("due", nothing)).otherwise(nothing)).alias("due"),
+        as_money_sum(F.coalesce("paid", nothing)).alias("paid"),
+    ).filter(F.col("due") != F.col("paid"))
+    status = m.dine_orders.select(F.col("id").alias("order_id"), "status")
+    return differ.join(status, "order_id", "left").select(
+        "order_id", "status", "due", "paid", as_money_sum(F.col("due") - F.col("paid")).alias("balance")
+    )

@@ -363,3 +363,34 @@ GROUP BY 1 ORDER BY 1
 """
 
 SERVED_STATISTICS_RANGE_SQL = f"{SERVED_STATISTICS_SQL} AND {_RANGE}"
+
+RECONCILE_PAYMENTS_SQL = """
+WITH ids AS (SELECT id AS order_id FROM dine_orders UNION SELECT order_id FROM payments),
+value AS (SELECT order_id, sum(quantity * price_at_order) AS v FROM order_items GROUP BY 1),
+settled AS (SELECT order_id, sum(amount) AS p FROM payments WHERE payment_status = 'completed' GROUP BY 1),
+both_sides AS (
+    SELECT i.order_id, o.status,
+           CASE WHEN o.id IS NULL OR o.status = 'cancelled' THEN 0 ELSE coalesce(v, 0) END::DECIMAL(38,2) AS due,
+           coalesce(p, 0)::DECIMAL(38,2) AS paid
+    FROM ids i LEFT JOIN dine_orders o ON o.id = i.order_id
+    LEFT JOIN value USING (order_id) LEFT JOIN settled USING (order_id)
+)
+SELECT order_id, status, due, paid, (due - paid)::DECIMAL(38,2) AS balance FROM both_sides WHERE due <> paid
+"""
+
+ITEMS_ORDERED_TOGETHER_SQL = """
+WITH basket AS (
+    SELECT DISTINCT l.order_id, l.item_id, i.name
+    FROM order_items l JOIN menu_items i ON i.id = l.item_id JOIN dine_orders o ON o.id = l.order_id
+    WHERE o.status IS DISTINCT FROM 'cancelled'
+),
+single AS (SELECT item_id, count(*) AS n FROM basket GROUP BY 1),
+pair AS (
+    SELECT a.item_id AS item_a, b.item_id AS item_b, a.name AS name_a, b.name AS name_b, count(*) AS orders
+    FROM basket a JOIN basket b ON a.order_id = b.order_id AND a.item_id < b.item_id
+    GROUP BY ALL
+)
+SELECT item_a, item_b, name_a, name_b, orders,
+       orders::DOUBLE * (SELECT count(DISTINCT order_id) FROM basket) / (x.n::DOUBLE * y.n) AS lift
+FROM pair JOIN single x ON x.item_id = item_a JOIN single y ON y.item_id = item_b
+"""

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from orderdeck.functions import amount, as_money_sum
 from orderdeck.model import SERVED
-from orderdeck.operators.common import both_or_none, broadcast_if_small, check_bounds, created_between, lines_of, not_cancelled
+from orderdeck.operators.common import (
+    Stage, both_or_none, broadcast_if_small, check_bounds, created_between, lines_of, not_cancelled,
+)
 from orderdeck.sources.tables import Snapshot
 
 
@@ -267,3 +269,52 @@ def order_value_quantiles(m: Snapshot, accuracy: int = 20000) -> DataFrame:
         .select("sale_year", "sale_month", "orders",
                 F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
     )
+
+
+def items_ordered_together(m: Snapshot, stage: Stage | None = None) -> DataFrame:
+    """How often two menu items occur in one order, and how much more than by chance.
+
+    ``(item_a, item_b, name_a, name_b, orders, lift)`` for each pair of item ids,
+    ``item_a`` below ``item_b``, that an order not cancelled contains together.
+    Lines of items not on the menu are left out, and so are orders without
+    any other.  Lift is ``orders * N / (A * B)``: the orders with both items,
+    all N orders, and those with either item.
+
+    An order becomes one sorted array of its distinct items, never longer than
+    the menu, led by NULL for "any item".  Its pairs then count all three at
+    once: (NULL, NULL) is N, (NULL, item) an item's orders, the rest the pairs.
+    ``stage``, if given, receives these counts, which are read four times.
+    """
+    menu = broadcast_if_small(m.menu_items.select(F.col("id").alias("item_id"), "name"))
+    baskets = (
+        m.order_items.select("order_id", "item_id")
+        .join(menu.select("item_id"), "item_id", "left_semi")
+        .join(counting_orders(m).select(F.col("id").alias("order_id")), "order_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.array_sort(F.collect_set("item_id")).alias("_items"))
+        .select(F.concat(F.array(F.lit(None).cast("bigint")), "_items").alias("_items"))
+    )
+    pairs = baskets.select("_items", F.posexplode("_items").alias("_at", "item_a")).select(
+        "item_a", F.explode(F.expr("slice(_items, _at + 1, size(_items))")).alias("item_b")
+    )
+    a, b = F.col("item_a"), F.col("item_b")
+    counts = pairs.filter(a.isNull() | (a < b)).groupBy("item_a", "item_b").agg(F.count("*").alias("orders"))
+    if stage is not None:
+        counts = stage(counts)
+    single = counts.filter(a.isNull() & b.isNotNull()).join(menu, b == F.col("item_id"))
+    total = counts.filter(a.isNull() & b.isNull()).select(F.lit(1).alias("_one"), F.col("orders").alias("_n"))
+
+    def side(name: str) -> DataFrame:
+        return single.select(
+            F.col("item_id").alias(f"item_{name}"), F.col("name").alias(f"name_{name}"), F.col("orders").alias(f"_{name}")
+        )
+
+    return (
+        counts.filter(a.isNotNull())
+        .join(side("a"), "item_a").join(side("b"), "item_b")
+        .withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+        .select(
+            "item_a", "item_b", "name_a", "name_b", "orders",
+            (F.col("orders").cast("double") * F.col("_n") / (F.col("_a").cast("double") * F.col("_b"))).alias("lift"),
+        )
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderdeck.operators import catalog, changes, floor, lifecycle, orders, quality, sales, seeds
+from orderdeck.operators.common import with_total
 from orderdeck.plans.reports import REPORT_END, REPORT_START
 from orderdeck.session import materialize, work_dir
 from orderdeck.sources.snapshot import (
@@ -40,6 +41,11 @@ def _publish(spark: SparkSession, out: str, tables: dict[str, DataFrame], extras
     return result
 
 
+def _stager(out: str, name: str):
+    """A stage hook writing its frame to ``out/name`` once and reading it back."""
+    return lambda df: materialize(df, f"{out}/{name}")
+
+
 # Validation -------------------------------------------------------------
 
 def validate_menu_feed_job(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +91,9 @@ def apply_menu_feed_job(spark: SparkSession, root: str) -> DataFrame:
     """Apply the menu feed and publish the new menu; returns the whole new menu."""
     out = work_dir(spark, "apply_menu_feed")
     m = read_snapshot(spark, root)
-    new_menu, rejected = changes.apply_menu_feed(m.menu_items, m.menu_categories, scan_table(spark, root, "menu_feed"))
+    new_menu, rejected = changes.apply_menu_feed(
+        m.menu_items, m.menu_categories, scan_table(spark, root, "menu_feed"), stage=_stager(out, "checked")
+    )
     write_table(new_menu, out, "menu_items")
     rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
     mark_complete(spark, out, ["menu_items", "quarantine"])
@@ -96,7 +104,9 @@ def apply_user_feed_job(spark: SparkSession, root: str) -> DataFrame:
     """Apply the user feed and publish the new users table; returns all users."""
     out = work_dir(spark, "apply_user_feed")
     m = read_snapshot(spark, root)
-    new_users, rejected = changes.apply_user_feed(m.users, scan_table(spark, root, "user_feed"))
+    new_users, rejected = changes.apply_user_feed(
+        m.users, scan_table(spark, root, "user_feed"), stage=_stager(out, "checked")
+    )
     write_table(new_users, out, "users")
     rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
     mark_complete(spark, out, ["users", "quarantine"])
@@ -107,7 +117,9 @@ def apply_table_feed_job(spark: SparkSession, root: str) -> DataFrame:
     """Apply the table feed and publish the new dining tables; returns all tables."""
     out = work_dir(spark, "apply_table_feed")
     m = read_snapshot(spark, root)
-    new_tables, rejected = changes.apply_table_feed(m.dining_tables, scan_table(spark, root, "table_feed"))
+    new_tables, rejected = changes.apply_table_feed(
+        m.dining_tables, scan_table(spark, root, "table_feed"), stage=_stager(out, "checked")
+    )
     write_table(new_tables, out, "dining_tables")
     rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
     mark_complete(spark, out, ["dining_tables", "quarantine"])
@@ -129,6 +141,26 @@ def delete_cancelled_orders_job(spark: SparkSession, root: str) -> DataFrame:
     return effects
 
 
+def purge_retired_records(spark: SparkSession, root: str, since) -> DataFrame:
+    """Delete what has been out of use since ``since``; publish the changed tables.
+
+    Retired are customers and dining tables without a recent order, and menu
+    items and categories off offer.  What an order still names is refused.
+    Returns one row per affected row ``(table_name, id, effect)``.
+    """
+    out = work_dir(spark, "purge_retired_records")
+    m = read_snapshot(spark, root)
+    effects = materialize(catalog.purge_effects(m, since), f"{out}/effects")
+    write_snapshot(catalog.with_effects(m, effects), f"{out}/snapshot",
+                   ["users", "dining_tables", "menu_items", "menu_categories", "dine_orders"])
+    return effects
+
+
+def purge_retired_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """Purge what has been out of use since July 2024."""
+    return purge_retired_records(spark, root, "2024-07-01")
+
+
 def seed_defaults_job(spark: SparkSession, root: str) -> DataFrame:
     """Insert the default tables, categories and staff accounts where absent."""
     out = work_dir(spark, "seed_defaults")
@@ -169,11 +201,6 @@ def load_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Replays -----------------------------------------------------------------
 
-def _stager(out: str, name: str):
-    """A stage hook writing its frame to ``out/name`` once and reading it back."""
-    return lambda df: materialize(df, f"{out}/{name}")
-
-
 def apply_status_commands_job(spark: SparkSession, root: str) -> DataFrame:
     """Replay status commands under the guarded rules; publish the new orders table."""
     out = work_dir(spark, "apply_status_commands")
@@ -208,19 +235,8 @@ def adjust_line_quantities_job(spark: SparkSession, root: str) -> DataFrame:
     """Replay line edits; publish the order lines with their final quantities."""
     out = work_dir(spark, "adjust_line_quantities")
     m = read_snapshot(spark, root)
-    outcomes = materialize(
-        lifecycle.adjust_line_quantities(scan_table(spark, root, "line_ops"), m.order_items)[0], f"{out}/outcomes"
-    )
-    finals = (
-        outcomes.filter(F.col("outcome") == "applied")
-        .groupBy(F.col("line_id").alias("id"))
-        .agg(F.max(F.struct("seq", "quantity_after")).alias("_m"))
-        .select("id", F.col("_m.quantity_after").alias("_q"))
-    )
-    new_items = (
-        m.order_items.join(finals, "id", "left")
-        .withColumn("quantity", F.coalesce(F.col("_q"), F.col("quantity")))
-        .select(*m.order_items.columns)
+    outcomes, new_items = lifecycle.adjust_line_quantities(
+        scan_table(spark, root, "line_ops"), m.order_items, stage=_stager(out, "outcomes")
     )
     write_table(new_items, out, "order_items")
     mark_complete(spark, out, ["outcomes", "order_items"])
@@ -271,6 +287,88 @@ def place_orders_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# All logs at once ----------------------------------------------------------
+
+def refresh_snapshot(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Apply every change log and publish the next snapshot in the new folder ``out``.
+
+    Each log applies to the tables as the earlier ones left them: dining
+    tables, accounts, the menu, line edits, added lines, status commands, then
+    checkouts.  ``out`` receives the seven tables in ``snapshot`` (its marker
+    is written last of all), the rejected changes of every log with their
+    reasons in ``quarantine``, and the report: each order of the new snapshot
+    with the units and value of its lines.  Every step's outcome is written
+    once under ``steps``, so later steps never recompute earlier ones.
+    """
+    m = read_snapshot(spark, root)
+    new = f"{out}/snapshot"
+    rejects = []
+
+    def step(name: str):
+        return _stager(f"{out}/steps", name)
+
+    def reject(log: str, rows: DataFrame, reason: str = "reason") -> None:
+        rejects.append(rows.select(F.lit(log).alias("log"), "seq", F.col(reason).alias("reason")))
+
+    def publish(name: str, df: DataFrame) -> None:
+        nonlocal m
+        write_table(df, new, name)
+        m = m.replace(**{name: read_written(spark, new, name)})
+
+    tables, refused = changes.apply_table_feed(
+        m.dining_tables, scan_table(spark, root, "table_feed"), stage=step("table_feed"))
+    reject("table_feed", refused)
+    publish("dining_tables", tables)
+
+    users, refused = changes.apply_user_feed(m.users, scan_table(spark, root, "user_feed"), stage=step("user_feed"))
+    reject("user_feed", refused)
+    publish("users", users)
+
+    menu, refused = changes.apply_menu_feed(
+        m.menu_items, m.menu_categories, scan_table(spark, root, "menu_feed"), stage=step("menu_feed"))
+    reject("menu_feed", refused)
+    publish("menu_items", menu)
+
+    line_ops = scan_table(spark, root, "line_ops")
+    edits, lines = lifecycle.adjust_line_quantities(line_ops, m.order_items, stage=step("line_edits"))
+    reject("line_ops", edits.filter(F.col("outcome") != "applied"), "outcome")
+    priced = step("added_lines")(lifecycle.price_new_lines(line_ops, m.menu_items))
+    reject("line_ops", priced.filter(F.col("reason").isNotNull()))
+    lines = lifecycle.append_priced_lines(priced, lines)
+
+    commands, orders_after = lifecycle.apply_status_commands(
+        scan_table(spark, root, "status_commands"), m.dine_orders, stage=step("commands"))
+    commands = step("command_outcomes")(commands)
+    reject("status_commands", commands.filter(F.col("outcome") != "applied"), "outcome")
+    orders_after = step("orders")(orders_after)
+
+    events = scan_table(spark, root, "cart_events")
+    carts = step("carts")(
+        lifecycle.cart_segments(events, m.menu_items, m.dining_tables, orders_after, step("cart_events")))
+    decisions = step("checkouts")(
+        lifecycle.checkout_decisions(events, m.dining_tables, orders_after, m.users, carts))
+    checkouts, placed, placed_lines = lifecycle.checkout_results(decisions, lines, carts)
+    reject("cart_events", checkouts.filter(F.col("outcome") != "placed"), "outcome")
+    publish("dine_orders", orders_after.select(*placed.columns).unionByName(placed))
+    publish("order_items", lines.unionByName(placed_lines.select(*lines.columns)))
+    publish("menu_categories", m.menu_categories)
+    publish("payments", m.payments)
+
+    reduce(DataFrame.unionByName, rejects).write.mode("errorifexists").partitionBy("log").parquet(f"{out}/quarantine")
+    report = materialize(
+        with_total(m.dine_orders.select("id", "user_id", "table_id", "status"), m, units=True).select(
+            "id", "user_id", "table_id", "status", "units", "total"),
+        f"{out}/report",
+    )
+    mark_complete(spark, new, [name for name, _ in m.items()])
+    return report
+
+
+def refresh_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every change log and publish the next snapshot; returns its orders with their totals."""
+    return refresh_snapshot(spark, root, work_dir(spark, "refresh_snapshot"))
+
+
 # Multi-part reports --------------------------------------------------------
 
 def publish_front_desk_board(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -322,3 +420,9 @@ def item_daily_sales_job(spark: SparkSession, root: str) -> DataFrame:
     ).parquet(path)
     mark_complete(spark, out, ["item_daily_sales"])
     return spark.read.parquet(path).select("sale_date", "item_id", "quantity", "revenue")
+
+
+def items_ordered_together_job(spark: SparkSession, root: str) -> DataFrame:
+    """Menu items that guests order together, with their lift."""
+    out = work_dir(spark, "items_ordered_together")
+    return sales.items_ordered_together(read_snapshot(spark, root), stage=_stager(out, "counts"))

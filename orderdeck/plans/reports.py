@@ -264,3 +264,8 @@ def monthly_period_sales_report(spark: SparkSession, root: str) -> DataFrame:
 def served_statistics_range_report(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, units and order count over the served orders of the report range."""
     return sales.served_statistics(_m(spark, root), REPORT_START, REPORT_END)
+
+
+def reconcile_payments_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every order that is underpaid, unpaid or overpaid."""
+    return orders.reconcile_payments(_m(spark, root))

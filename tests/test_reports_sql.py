@@ -54,6 +54,7 @@ CASES = [
     (R.table_order_documents_report, S.TABLE_ORDER_DOCUMENTS_SQL),
     (R.monthly_period_sales_report, S.MONTHLY_PERIOD_SALES_SQL),
     (R.served_statistics_range_report, S.SERVED_STATISTICS_RANGE_SQL),
+    (R.reconcile_payments_report, S.RECONCILE_PAYMENTS_SQL),
 ]
 
 
