@@ -7,12 +7,14 @@ is aimed at somebody.  They are composed into one machine, which reads each
 clause once.  A document is scored by the clauses that match, so a denied or
 quoted insult counts for what the labels say it counts for.
 
-Insults and the weights of the machine's outputs are learned from labels.
+Insults and the weights of the machine's outputs are learned from labels.  Some
+words are harmless alone and an insult only beside others of their stem.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from math import log
 
 import numpy as np
@@ -35,7 +37,10 @@ FUNCTION_WORDS = {w: s for s, words in SYMBOLS.items() for w in words.split()}
 OUTPUTS = {"insult": 2.0, "aimed insult": 3.0, "denied insult": 0.5, "reported insult": 0.5, "aimed threat": 3.0}
 CLAUSE = re.compile(r"[.!?;:\n]+")
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
-STEMS = (4, 5, 6)
+#: Lengths of the stems that insults are learned by; compounds and inflected words need long ones.
+STEMS = (4, 5, 6, 7, 8)
+#: Ends the name of a stem that counts only where a document holds two or more different words of it.
+SEVERAL = "+"
 CACHE = 400_000
 
 Arcs = dict[tuple[int, str], tuple[int, str]]
@@ -65,18 +70,20 @@ MACHINE = compose(compose(marker(NOT, "denied", 3), marker(SAID, "reported", 0))
 
 
 class Grammar:
-    """Matches of the machine in a text, given the learned insults (words, and stems that end in ``*``)."""
+    """Matches of the machine in a text, given the learned insults (words, stems that end in ``*`` or ``*+``)."""
 
     def __init__(self, insults: dict[str, float]):
         self.insults = insults
-        self.seen: dict[str, tuple[str, float]] = {}
+        self.seen: dict[str, tuple[str, float, str, list[str]]] = {}
 
-    def symbol(self, raw: str) -> tuple[str, float]:
+    def symbol(self, raw: str) -> tuple[str, float, str, list[str]]:
+        """Symbol and weight of a word, the bare word, and those of its stems that count beside others."""
         word = EDGES.sub("", raw)
         if word in FUNCTION_WORDS:
-            return FUNCTION_WORDS[word], 1.0
-        weight = max(self.insults.get(k, 0.0) for k in keys(word))
-        return (INSULT, weight) if weight else (WORD, 0.0)
+            return FUNCTION_WORDS[word], 1.0, word, []
+        names = keys(word)
+        weight = max(self.insults.get(k, 0.0) for k in names)
+        return INSULT if weight else WORD, weight, word, [k for k in names if k + SEVERAL in self.insults]
 
     def matches(self, text: str) -> np.ndarray:
         """Total weight of the matches of each kind."""
@@ -87,11 +94,16 @@ class Grammar:
             self.seen.clear()
         for raw in distinct.difference(self.seen):
             self.seen[raw] = self.symbol(raw)
-        if any(self.seen[raw][0] in (INSULT, THREAT) for raw in distinct):
+        found = [self.seen[raw] for raw in distinct]
+        held = Counter(stem for stems in {word: stems for _, _, word, stems in found if stems}.values() for stem in stems)
+        if any(n > 1 for n in held.values()) or any(symbol in (INSULT, THREAT) for symbol, *_ in found):
             for clause in CLAUSE.split(text):
                 state = 0
                 for raw in clause.split():
-                    symbol, weight = self.seen.get(raw) or self.symbol(raw)
+                    symbol, weight, _, stems = self.seen.get(raw) or self.symbol(raw)
+                    if stems:
+                        weight = max(weight, *(self.insults[k + SEVERAL] for k in stems if held[k] > 1), 0.0)
+                        symbol = INSULT if weight else WORD
                     state, said = MACHINE[state, symbol]
                     if said in out:
                         out[said] += weight
@@ -99,7 +111,7 @@ class Grammar:
 
 
 def keys(word: str) -> list[str]:
-    """The word, and its stems of a few letters."""
+    """The word, and its stems."""
     return [word, *(f"{word[:n]}*" for n in STEMS if len(word) >= n)]
 
 
@@ -110,7 +122,8 @@ def learn_insults(sample: DataFrame, most: int = 5000) -> dict[str, float]:
         for batch in batches:
             words, toxic = [], []
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
-                own = {k for w in {EDGES.sub("", raw) for raw in set(text.lower().split())} if len(w) > 2 for k in keys(w)}
+                held = Counter(k for w in {EDGES.sub("", raw) for raw in set(text.lower().split())} if len(w) > 2 for k in keys(w))
+                own = [*held, *(k + SEVERAL for k, n in held.items() if n > 1)]
                 words += own
                 toxic += [label] * len(own)
             yield pa.record_batch({"word": pa.array(words, pa.string()), "toxic": pa.array(toxic, pa.int32())})

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from orderdeck.llm.quality import score_quality
-from orderdeck.llm.toxicity import MACHINE, score_toxicity, without_toxic
+from orderdeck.llm.toxicity import Grammar, MACHINE, score_toxicity, without_toxic
 
 
 def sample(spark):
@@ -49,3 +49,11 @@ def test_machine_marks_denied_reported_and_aimed_insults():
     assert said("target", "not", "word", "insult") == "denied insult"
     assert said("not", "word", "word", "word", "insult") == "insult"
     assert said("said", "word", "target", "insult") == "reported insult"
+
+
+def test_stem_that_insults_only_beside_others():
+    # made-up words: one of the stem is harmless, also when repeated, and two are not
+    grammar = Grammar({"grubb*+": 1.0})
+    assert not grammar.matches("a grubby path, a grubby field. Grubby!").any()
+    assert grammar.matches("a grubby path and a grubbling.").any()
+    assert not grammar.matches("").any()
