@@ -4,7 +4,8 @@ Words become symbols: an insult, a threat, someone addressed, a negation, a
 verb of speech, or any other word.  Small transducers rewrite the symbols of a
 clause in turn: one marks what is denied, one what is only reported, one what
 is aimed at somebody.  They are composed into one machine, which reads each
-clause once.  A document is scored by the clauses that match, so a denied or
+clause once.  A threat may name its target after the verb, so clauses with a
+threat are read backwards too, and then once more for a speaker who vows it.  A document is scored by the clauses that match, so a denied or
 quoted insult counts for what the labels say it counts for.
 
 Insults and the weights of the machine's outputs are learned from labels.  Some
@@ -24,17 +25,19 @@ from pyspark.sql import functions as F
 
 from orderdeck.llm.labelled import held_out, training_rows
 
-WORD, INSULT, THREAT, TARGET, NOT, SAID = "word", "insult", "threat", "target", "not", "said"
+WORD, INSULT, THREAT, TARGET, OBJECT, SPEAKER, NOT, SAID = "word", "insult", "threat", "target", "object", "speaker", "not", "said"
 #: Function words of the grammar in English, German, French and Spanish.
 SYMBOLS = {
-    TARGET: "you your he she they him her them du dich dir ihr euch tu toi te vous tú ti usted ustedes",
-    NOT: "not never no isn't aren't nicht kein keine nie pas jamais nunca jamás",
+    TARGET: "you your he she they her du ihr tu tú usted ustedes",
+    OBJECT: "him them dich dir euch toi te vous ti",
+    SPEAKER: "i i'll i'm i’ll i’m we we'll we're we’ll we’re ich wir je nous yo voy vamos",
+    NOT: "not never no isn't aren't won't can't cannot don't doesn't didn't wouldn't couldn't nicht kein keine nie pas jamais nunca jamás",
     SAID: "said says wrote called quoted sagte schrieb nannte dit écrit dijo escribió",
     THREAT: "kill murder strangle stab töten umbringen erwürgen tuer étrangler poignarder matar estrangular apuñalar",
 }
 FUNCTION_WORDS = {w: s for s, words in SYMBOLS.items() for w in words.split()}
-#: What the composed machine can say of a clause, with the weight that each match has before any label is seen.
-OUTPUTS = {"insult": 2.0, "aimed insult": 3.0, "denied insult": 0.5, "reported insult": 0.5, "aimed threat": 3.0}
+#: What can be said of a clause, with the weight that each match has before any label is seen.  A vowed threat decides alone.
+OUTPUTS = {"insult": 2.0, "aimed insult": 3.0, "denied insult": 0.5, "reported insult": 0.5, "threat": 1.0, "aimed threat": 3.0, "vowed threat": 12.0}
 CLAUSE = re.compile(r"[.!?;:\n]+")
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 #: Lengths of the stems that insults are learned by; compounds and inflected words need long ones.
@@ -46,14 +49,14 @@ CACHE = 400_000
 Arcs = dict[tuple[int, str], tuple[int, str]]
 
 
-def marker(trigger: str, mark: str, reach: int) -> Arcs:
-    """A transducer that adds ``mark`` to insults and threats up to ``reach`` words after ``trigger``; 0: to the clause's end."""
+def marker(triggers: set[str], mark: str, reach: int) -> Arcs:
+    """A transducer that adds ``mark`` to insults and threats up to ``reach`` words after a trigger; 0: to the clause's end."""
     arcs: Arcs = {}
     top = max(1, reach)
     for state in range(top + 1):
         then = state if not reach else max(0, state - 1)
-        for symbol in (WORD, TARGET, NOT, SAID):
-            arcs[state, symbol] = (top if symbol == trigger else then, symbol)
+        for symbol in (WORD, TARGET, OBJECT, SPEAKER, NOT, SAID):
+            arcs[state, symbol] = (top if symbol in triggers else then, symbol)
         for symbol in (INSULT, THREAT):
             for said in (symbol, f"denied {symbol}", f"reported {symbol}"):
                 arcs[state, said] = (then, f"{mark} {symbol}" if state and said == symbol else said)
@@ -66,7 +69,25 @@ def compose(first: Arcs, second: Arcs) -> Arcs:
     return {(a * width + b, symbol): (to * width + second[b, out][0], second[b, out][1]) for (a, symbol), (to, out) in first.items() for b in range(width) if (b, out) in second}
 
 
-MACHINE = compose(compose(marker(NOT, "denied", 3), marker(SAID, "reported", 0)), marker(TARGET, "aimed", 0))
+MACHINE = compose(compose(marker({NOT}, "denied", 3), marker({SAID}, "reported", 0)), marker({TARGET, OBJECT}, "aimed", 0))
+
+
+def aim_threats(said: list[str]) -> list[str]:
+    """What the machine said of a clause, with threats whose target follows aimed too, and those of a speaker vowed.
+
+    "I think they kill weeds" has another subject between speaker and verb, so nobody vows anything.
+    """
+    out, aimed = [], False
+    for x in reversed(said):
+        aimed = aimed or x in (TARGET, OBJECT)
+        out.append("aimed threat" if aimed and x == THREAT else x)
+    out.reverse()
+    speaks = False
+    for k, x in enumerate(out):
+        speaks = x == SPEAKER or speaks and x != TARGET
+        if speaks and x == "aimed threat":
+            out[k] = "vowed threat"
+    return out
 
 
 class Grammar:
@@ -98,15 +119,20 @@ class Grammar:
         held = Counter(stem for stems in {word: stems for _, _, word, stems in found if stems}.values() for stem in stems)
         if any(n > 1 for n in held.values()) or any(symbol in (INSULT, THREAT) for symbol, *_ in found):
             for clause in CLAUSE.split(text):
-                state = 0
+                state, line = 0, []
                 for raw in clause.split():
                     symbol, weight, _, stems = self.seen.get(raw) or self.symbol(raw)
                     if stems:
                         weight = max(weight, *(self.insults[k + SEVERAL] for k in stems if held[k] > 1), 0.0)
                         symbol = INSULT if weight else WORD
                     state, said = MACHINE[state, symbol]
-                    if said in out:
+                    line.append(said)
+                    if said in out and not said.endswith(THREAT):
                         out[said] += weight
+                if THREAT in line or f"aimed {THREAT}" in line:
+                    for said in aim_threats(line):
+                        if said in out and said.endswith(THREAT):
+                            out[said] += 1
         return np.log1p([*out.values()])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from orderdeck.llm.quality import score_quality
-from orderdeck.llm.toxicity import Grammar, MACHINE, score_toxicity, without_toxic
+from orderdeck.llm.toxicity import Grammar, MACHINE, OUTPUTS, score_toxicity, without_toxic
 
 
 def sample(spark):
@@ -51,6 +51,21 @@ def test_machine_marks_denied_reported_and_aimed_insults():
     assert said("said", "word", "target", "insult") == "reported insult"
 
 
+def test_threats_count_wherever_their_target_stands(spark):
+    # made-up threats and harmless sentences
+    kinds = list(OUTPUTS)
+    found = lambda text: {k for k, n in zip(kinds, Grammar({}).matches(text), strict=True) if n}
+    assert found("I will kill you") == found("Ich werde dich töten") == found("je vais te tuer") == {"vowed threat"}
+    assert found("you they should kill") == found("this heat can kill you") == found("I think they kill weeds") == {"aimed threat"}
+    assert found("kill the lights") == {"threat"}
+    assert found("I won't kill you") == found("he said I will kill you") == set()
+    docs, labels = sample(spark)
+    new = spark.createDataFrame([(9100, "I will kill you", 1.0), (9101, "I will call you", 1.0), (9102, "this heat can kill you", 1.0)], docs.schema)
+    scores = {r.doc_id: r.score for r in score_toxicity(new, labels, docs).collect()}
+    assert scores[9101] < scores[9102] < 0.7 < scores[9100]
+    assert {r.doc_id for r in without_toxic(new, labels, docs).collect()} == {9101, 9102}
+
+
 def test_stem_that_insults_only_beside_others():
     # made-up words: one of the stem is harmless, also when repeated, and two are not
     grammar = Grammar({"grubb*+": 1.0})
