@@ -4,6 +4,9 @@ Every text block belongs to the path of tags above it.  Blocks of an article
 share a path, so text length and punctuation are summed per path, smoothed
 over neighbouring paths, and fused into one score.  The best path names the
 part of the page that holds the article.
+
+Menus, adverts and comments are told by element names, roles and class names.
+Layouts use such names too, so a mark does not count on what wraps the article.
 """
 
 from __future__ import annotations
@@ -34,17 +37,17 @@ ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dial
 MARKS = set("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu nav navbar navigation newsletter notice pagination popup promo related reply share sharing sidebar social sponsor sponsored subscribe toolbar".split())
 
 
-def beside_article(name: str, attributes: str) -> bool:
-    """Whether an element holds a menu, an advert, comments or the like."""
+def beside_article(name: str, attributes: str) -> str:
+    """Whether an element holds a menu, an advert, comments or the like: "" for no, "loose" if a layout may say so too."""
     if name in ASIDE:
-        return True
+        return "form" if name == "form" else "firm"
     for key, value in NAMES.findall(attributes) if attributes.strip(" /") else ():
         key, value = key.lower(), value.strip("\"' ").lower()
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value in ROLES:
-            return True
+            return "firm"
         if key in ("class", "id") and (value == "header" or name != "body" and not MARKS.isdisjoint(PARTS.split(value))):
-            return True
-    return False
+            return "loose"
+    return ""
 
 
 class Blocks:
@@ -56,14 +59,22 @@ class Blocks:
         self.found: list[tuple[int, str, int]] = []
         self.text: list[str] = []
         self.linked = 0
-        self.stack: list[tuple[str, int, bool]] = []
+        self.stack: list[tuple[str, int, int]] = []
+        #: Marked elements in page order: kind, the marked element around it, whether it is or holds an article, and the path above.
+        self.kinds: list[str] = []
+        self.around: list[int] = []
+        self.holds: list[bool] = []
+        self.above: list[int] = []
+        self.marks: list[int] = []
         self.read(html)
+        self.leave_out()
 
     def end_block(self) -> None:
         text = " ".join(unescape("".join(self.text)).split()) if self.text else ""
         if text:
-            _, path, aside = self.stack[-1] if self.stack else ("", self.path(-1, ""), False)
-            self.found.append((-1 if aside else path, text, min(self.linked, len(text))))
+            _, path, mark = self.stack[-1] if self.stack else ("", self.path(-1, ""), -1)
+            self.found.append((path, text, min(self.linked, len(text))))
+            self.marks.append(mark)
         self.text, self.linked = [], 0
 
     def path(self, parent: int, name: str) -> int:
@@ -82,8 +93,66 @@ class Blocks:
                 return
 
     def open(self, name: str, attributes: str) -> None:
-        _, parent, aside = self.stack[-1] if self.stack else ("", -1, False)
-        self.stack.append((name, parent if name in INLINE else self.path(parent, name), aside or beside_article(name, attributes)))
+        _, parent, mark = self.stack[-1] if self.stack else ("", -1, -1)
+        if kind := beside_article(name, attributes):
+            self.kinds.append(kind)
+            self.around.append(mark)
+            self.holds.append(False)
+            self.above.append(parent)
+            mark = len(self.kinds) - 1
+        if name in ARTICLE and mark >= 0:
+            self.holds[mark] = True
+        self.stack.append((name, parent if name in INLINE else self.path(parent, name), mark))
+
+    def leaves_mark(self, name: str) -> bool:
+        """Whether the end of the nearest open element of this name ends a marked part."""
+        for k in range(len(self.stack) - 1, -1, -1):
+            if self.stack[k][0] == name:
+                return self.stack[-1][2] != (self.stack[k - 1][2] if k else -1)
+        return False
+
+    def leave_out(self) -> None:
+        """Take marked blocks off their paths, unless the mark is on a wrapper of the article.
+
+        If every article element is marked or inside a marked element, these
+        marks say nothing; comments inside an article may be articles too and stay
+        out.  The same goes for a form around most of the page,
+        and for class names around most of it if no sentence is left elsewhere.
+        """
+        if not self.kinds:
+            return
+        inside: list[bool] = []
+        nested: list[bool] = []
+        for (_, name), parent in zip(self.paths, self.parents, strict=True):
+            inside.append(name in ARTICLE or parent >= 0 and inside[parent])
+            nested.append(name == "article" or parent >= 0 and nested[parent])
+        size = [0] * len(self.kinds)
+        for (_, text, _), mark in zip(self.found, self.marks, strict=True):
+            if mark >= 0:
+                size[mark] += len(text)
+        for k in range(len(size) - 1, -1, -1):
+            if (up := self.around[k]) >= 0:
+                size[up] += size[k]
+                self.holds[up] |= self.holds[k]
+        void = [False] * len(size)
+
+        def out() -> list[bool]:
+            gone: list[bool] = []
+            for k, up in enumerate(self.around):
+                gone.append(not void[k] or up >= 0 and gone[up])
+            return [mark >= 0 and gone[mark] for mark in self.marks]
+
+        def article_left() -> bool:
+            return any(inside[path] and not gone for (path, _, _), gone in zip(self.found, out(), strict=True))
+
+        if not article_left():
+            void = [held and not (up >= 0 and nested[up]) for held, up in zip(self.holds, self.above, strict=True)]
+        if not article_left():
+            half = sum(len(text) for _, text, _ in self.found) / 2
+            void = [v or kind == "form" and n > half for v, kind, n in zip(void, self.kinds, size, strict=True)]
+            if not any(PUNCTUATION.search(text) for (_, text, _), gone in zip(self.found, out(), strict=True) if not gone):
+                void = [v or kind == "loose" and n > half for v, kind, n in zip(void, self.kinds, size, strict=True)]
+        self.found = [(-1 if gone else path, text, linked) for (path, text, linked), gone in zip(self.found, out(), strict=True)]
 
     def read(self, html: str) -> None:
         at, size, links = 0, len(html), 0
@@ -108,12 +177,11 @@ class Blocks:
                 continue
             if name in VOID and name != "hr" or name in RAW:
                 continue
-            aside = bool(self.stack) and self.stack[-1][2]
             if name not in INLINE:
                 self.end_block()
                 links = 0
             if tag[1]:
-                if name in INLINE and aside:
+                if name in INLINE and self.kinds and self.leaves_mark(name):
                     self.end_block()
                 self.close({name}, set() if name not in INLINE else {"p", "div", "li", "td"})
                 links = max(0, links - (name == "a"))
@@ -124,7 +192,7 @@ class Blocks:
                 self.close({"p"}, ARTICLE | {"div", "section", "td", "li", "blockquote"})
                 if name in ENDS:
                     self.close(ENDS[name], {"ul", "ol", "dl", "table", "select"})
-            elif not aside and beside_article(name, tag[3]):
+            elif beside_article(name, tag[3]):
                 self.end_block()
             self.open(name, tag[3])
             links += name == "a"

@@ -16,6 +16,11 @@ PAGES = {
     "<article><h1>A &amp; B</h1><p><b>One,\n  two.<br>Three<p>Four <i>f</i>ive &lt;6</p><ul><li>x<li>y</ul></article><footer>&copy; me</footer></body></html>": "A & B\n\nOne, two. Three\n\nFour five <6\n\nx\n\ny",
     "<div id=side-menu><p>Menu, menu, menu and a lot more of the menu.</p></div><div><p>It rained, all day.</p><p>Then it stopped.</p></div><div class='comments'><p>Great read, really!</p></div>": "It rained, all day.\n\nThen it stopped.",
     "<main><p>Yes.</p><form><p>Your name, please, and your address:</p></form><aside>Other</aside></main>": "Yes.",
+    "<div class='has-sidebar'><article><p>One <b>fine</b> day.</p><div class='share'>Share!</div></article><div class='sidebar'>Read on, please.</div></div><p>Bye, all.</p>": "One fine day.",
+    "<article class='post comments-open'><p>Two.</p><div class='comments'><article>Great, really!</article></div></article>": "Two.",
+    "<article><p>Short.</p></article><div class='comments'><article>A comment that is longer, by far, than the text.</article></div>": "Short.",
+    "<p>Hello, you.</p><form><nav>Menu</nav><div><p>It rained, all day.</p><p>Then it stopped, at last.</p></div></form>": "It rained, all day.\n\nThen it stopped, at last.",
+    "<div class='no-sidebar'><p>It rained, all day.</p><p>Then it stopped.</p><p class='ad'>Buy!</p></div>": "It rained, all day.\n\nThen it stopped.",
     "just text": "just text",
     "<p>a &am b": "a &am b",
     "<nav>only a menu</nav>": "",
