@@ -8,6 +8,7 @@ bounded sample of labelled documents.
 
 from __future__ import annotations
 
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -20,7 +21,8 @@ from orderdeck.llm.labelled import held_out, training_rows
 BUCKETS, SIZE = 1 << 17, 8
 #: Bucket of a word that follows itself, whatever the word.
 AGAIN = 0
-CACHE = 400_000
+#: Words, and feature buckets of words, that are remembered at most.
+CACHE, CACHE_BUCKETS = 400_000, 8_000_000
 
 
 class Subwords:
@@ -29,21 +31,29 @@ class Subwords:
     def __init__(self):
         self.index: dict[bytes, int] = {}
         self.buckets: list[np.ndarray] = []
+        self.held = self.emptied = 0
 
     def look_up(self, words: list[bytes]) -> np.ndarray:
-        if len(self.index) > CACHE:
+        if len(self.index) > CACHE or self.held > CACHE_BUCKETS:
             self.index.clear()
             self.buckets.clear()
+            self.held = 0
+            self.emptied += 1
         for w in set(words).difference(self.index):
             self.index[w] = len(self.buckets)
             self.buckets.append(self.of(w))
+            self.held += len(self.buckets[-1])
         return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
 
     @staticmethod
     def of(word: bytes) -> np.ndarray:
-        """The word itself, then its n-grams of three bytes with its ends marked."""
-        marked = b"<" + word[:64] + b">"
-        return np.array([crc32(word), *(crc32(marked[k : k + 3], 3) for k in range(len(marked) - 2))], np.int64) % (BUCKETS - 1) + 1
+        """The word itself, then its n-grams of three bytes with its ends marked.
+
+        Text without spaces is one word, so all of it counts.
+        """
+        marked = b"<" + word + b">"
+        grams = (crc32(marked[k : k + 3], 3) for k in range(len(marked) - 2))
+        return np.fromiter(chain([crc32(word)], grams), np.int64) % (BUCKETS - 1) + 1
 
 
 def pairs(heads: np.ndarray) -> np.ndarray:
@@ -106,13 +116,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, most: int = 4000) -> DataF
     parts, constant = fit(docs, labels, most)
 
     def score(batches):
-        words, sums = Subwords(), np.zeros((0, 3))
+        words, sums, emptied = Subwords(), np.zeros((0, 3)), 0
         for batch in batches:
             scores = []
             for text in batch["text"].to_pylist():
                 at = words.look_up((text or "").encode().split())
-                if len(words.buckets) < len(sums):
-                    sums = sums[:0]
+                if words.emptied != emptied:
+                    sums, emptied = sums[:0], words.emptied
                 if len(words.buckets) > len(sums):
                     new = [(parts[b].sum(), len(b), b[0]) for b in words.buckets[len(sums) :]]
                     sums = np.concatenate([sums, new])

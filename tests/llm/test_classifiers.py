@@ -51,6 +51,17 @@ def test_machine_marks_denied_reported_and_aimed_insults():
     assert said("said", "word", "target", "insult") == "reported insult"
 
 
+def test_text_without_spaces_is_read_to_its_end(spark):
+    # made-up texts of one long word each, which differ only after the first 90 bytes
+    rng = random.Random(9)
+    say = lambda signs, n: "".join(rng.choice(signs) for _ in range(n))
+    texts = [say("天地人山水", 30) + say("茶米花" if k % 2 else "石火土", 60) for k in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(400)], "doc_id long, quality int")
+    held = score_quality(docs, labels).filter("held_out").collect()
+    assert len(held) > 80 and sum(r.predicted == r.doc_id % 2 for r in held) / len(held) > 0.95
+
+
 def test_threats_count_wherever_their_target_stands(spark):
     # made-up threats and harmless sentences
     kinds = list(OUTPUTS)
