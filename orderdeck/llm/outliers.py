@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderdeck.llm.common import keep
@@ -27,7 +27,7 @@ WINDOW = 5
 FEATURES = {"word_length": 0.06, "symbols": 0.15, "repeated_lines": 0.15, "repeated_words": 0.08, "capitals": 0.15}
 D = len(FEATURES)
 SUBSET, STEPS, CLASSES = 0.75, 4, 8
-#: A group with fewer documents is judged with all of its language.
+#: A group with fewer documents is judged by the norm of all documents of its language.
 LEAST = 200
 #: Median and 99.99 % point of a chi-square distribution with five degrees of freedom.
 MEDIAN, FAR = 4.351, 25.74
@@ -132,9 +132,13 @@ def judge_statistics(docs: DataFrame) -> DataFrame:
     counted = keep(counted.withColumn("base_failed", failed).withColumn("x", _vector()), "outliers-counted")
 
     sizes = counted.filter("not base_failed").groupBy("lang", "source").count()
-    named = sizes.select("lang", "source", F.when(F.col("count") >= LEAST, F.to_json(F.array("lang", "source"))).otherwise(F.to_json(F.array("lang"))).alias("kind"))
+    own, whole, large = F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.col("count") >= LEAST
+    # large sources shape their own norm, and that of their language where small ones need it
+    needed = F.min("count").over(Window.partitionBy("lang")) < LEAST
+    shapes = F.array_compact(F.array(F.when(large, own), F.when(needed, whole)))
+    named = sizes.select("lang", "source", F.when(large, own).otherwise(whole).alias("kind"), shapes.alias("shapes"))
     rows = counted.join(named, ["lang", "source"], "left")
-    passed = rows.filter("not base_failed").select("kind", "x")
+    passed = rows.filter("not base_failed").select(F.explode("shapes").alias("kind"), "x")
     # the first norm: medians, with the least spreads
     middle = [F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(D)]
     diagonal = np.diag([1 / s**2 for s in FEATURES.values()]).ravel().tolist()

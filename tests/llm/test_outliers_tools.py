@@ -43,6 +43,18 @@ def test_junk_is_rejected_and_plain_text_stays(spark):
     assert judge_statistics(docs.limit(0)).count() == 0
 
 
+def test_small_source_of_junk_beside_large_clean_ones(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("aeioustrnl") for _ in range(rng.randrange(2, 9)))
+    text = lambda end: " ".join(word() + end for _ in range(rng.randrange(60, 200)))
+    # made-up junk: symbols on every word
+    rows = [(k, text(""), "x", "ab"[k % 2]) for k in range(600)] + [(1000 + k, text("***"), "x", "junk") for k in range(12)]
+    rows += [(2000 + k, text(""), "x", "small") for k in range(5)]
+    got = {r.doc_id: r.kept for r in judge_statistics(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert not any(got[1000 + k] for k in range(12)) and all(got[2000 + k] for k in range(5))
+    assert sum(got[k] for k in range(600)) > 590
+
+
 def test_tool_calls(spark):
     # made-up chat turns for this test
     calls = spark.createDataFrame(
