@@ -48,6 +48,11 @@ def restore_id(name: str) -> Column:
     return F.when(F.col(name) != NO_ID, F.col(name))
 
 
+def text_key(name: str = "text") -> Column:
+    """Tells different texts under one id, or without any, apart."""
+    return F.xxhash64(F.col(name).cast("string"))
+
+
 def text_size(docs: DataFrame, column: str = "text") -> tuple[int, int]:
     """Rows and UTF-8 bytes of a text column."""
     row = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length(column))).first()

@@ -24,6 +24,7 @@ passage found in a third of all documents sends one entry from each task.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +32,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderdeck.llm.common import id_column, keep, prime_from, restore_id, short_lived_shuffles, split_by, text_size
+from orderdeck.llm.common import NO_ID, keep, prime_from, short_lived_shuffles, split_by, text_size
 
 Q = 20
 GROUP_BYTES = 16 << 20
+#: Rows without an id are dealt over the ids from here on by their text.  None of them counts as earlier than another.
+SPREAD = 1 << 20
+LAST = NO_ID - SPREAD + 1
 BYTE_IDS = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 A, B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 SHIFT, HALF, MOST, MARK = (np.uint64(n) for n in (31, 32, 48, 16))
@@ -111,6 +115,29 @@ def first_holders(ids: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.nd
     return order, new, first
 
 
+def later(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Where the first holder is an earlier document."""
+    return (ids > first) & (first < LAST)
+
+
+def offsets(ids: list[int], texts: list[np.ndarray]) -> list[int]:
+    """Where each text starts if the different texts of one id are put in a row.
+
+    Places in texts that share an id are told apart by it.  The order is that
+    of the texts' digests, so every task that sees all rows of an id finds the
+    same places.
+    """
+    several = {i for i, n in Counter(ids).items() if n > 1}
+    if not several:
+        return [0] * len(ids)
+    marks = [hashlib.sha256(t).digest() if i in several else b"" for i, t in zip(ids, texts, strict=True)]
+    starts, ends = {}, {}
+    for i, mark, n in sorted({(i, mark, len(t)) for i, mark, t in zip(ids, marks, texts, strict=True)}):
+        starts[i, mark] = ends.get(i, 0)
+        ends[i] = starts[i, mark] + n
+    return [starts[key] for key in zip(ids, marks, strict=True)]
+
+
 def _table(rows: list[tuple], names: tuple[str, ...]) -> pa.Table:
     kinds = {"part": pa.int32(), "kind": pa.int32()}
     columns = list(zip(*rows, strict=True)) if rows else [()] * len(names)
@@ -147,7 +174,8 @@ def find_repeats(docs: DataFrame, groups: int, buckets: int, span: int) -> DataF
             ids, bucket, run = _collect(ids, np.int64), _collect(bucket, np.uint64), _collect(run, np.uint64)
             order, new, first = first_holders(ids, bucket >> HALF, run)
             # in the order of the text, ids repeat and compress well
-            sent, again = np.sort(order[new]), np.sort(order[ids[order] > first])
+            gone = later(ids[order], first)
+            sent, again = np.sort(order[new | (first >= LAST)]), np.sort(order[gone])
             part = ((bucket[sent] >> HALF) % np.uint64(buckets)).astype(np.int64)
             rows = [(k, ids[p].tobytes(), bucket[p].tobytes(), run[p].tobytes()) for k, p in ((k, sent[p]) for k, p in split_by(part))]
             # what another document of this batch holds is settled: it goes straight to its own group
@@ -166,8 +194,9 @@ def find_repeats(docs: DataFrame, groups: int, buckets: int, span: int) -> DataF
         for marked in (bucket[apart] >> MARK, bucket[apart] >> HALF << HALF | bucket[apart] & SIDE):
             _, which, count = np.unique(marked, return_inverse=True, return_counts=True)
             mixed[apart] |= count[which] > 1
+        mixed = np.repeat(mixed[apart], np.diff(apart, append=len(ids))) & (new | (first >= LAST))
         rows = []
-        for kind, which in ((1, ids > first), (2, mixed)):
+        for kind, which in ((1, later(ids, first)), (2, mixed)):
             i, r = ids[which], run[which]
             rows += [(k, kind, i[p].tobytes(), r[p].tobytes()) for k, p in split_by(i % groups)]
         return _table(rows, ("part", "kind", "ids", "run"))
@@ -181,13 +210,14 @@ def find_repeats(docs: DataFrame, groups: int, buckets: int, span: int) -> DataF
                 (settled if kind == 1 else mixed).setdefault(i, []).append(run[p])
         rows, ids, string, bucket, at = [], [], [], [], []
         spans = []
-        for i, data in _texts(texts["id"], texts["data"], span):
+        held = [*_texts(texts["id"], texts["data"], span)]
+        for (i, data), base in zip(held, offsets([i for i, _ in held], [d for _, d in held]), strict=True):
             if i not in settled and i not in mixed:
                 continue
             start, end, low, run, strings = runs(data, span)
             if i in settled:
                 hit = np.isin(run, np.concatenate(settled[i]))
-                spans.append((np.full(hit.sum(), i, np.int64), start[hit], end[hit] + span - 1))
+                spans.append((np.full(hit.sum(), i, np.int64), start[hit] + base, end[hit] + span - 1 + base))
             if i in mixed:
                 hit = np.isin(run, np.concatenate(mixed[i]))
                 size = (end - start)[hit]
@@ -195,15 +225,16 @@ def find_repeats(docs: DataFrame, groups: int, buckets: int, span: int) -> DataF
                 ids.append(np.full(len(where), i, np.int64))
                 string.append(strings[where])
                 bucket.append(np.repeat(low[hit] >> HALF, size))
-                at.append(where.astype(np.int64))
+                at.append(where.astype(np.int64) + base)
         part = texts["part"][0].as_py() if len(texts) else 0
         ids, string, bucket, at = _collect(ids, np.int64), _collect(string, np.uint64), _collect(bucket, np.uint64), _collect(at, np.int64)
         order, _, first = first_holders(ids, string, bucket)
-        again = order[ids[order] > first]
+        gone = later(ids[order], first)
+        again = order[gone]
         spans.append((ids[again], at[again], at[again] + span))
         rows.append((-1 - part, *(np.concatenate([s[k] for s in spans]).astype(np.int64).tobytes() for k in range(3)), b""))
         # all places of the first holder travel: each is removed if an earlier document turns up
-        sent = np.sort(order[ids[order] == first])
+        sent = np.sort(order[~gone])
         own = ((k, sent[p]) for k, p in split_by((string[sent] % np.uint64(buckets)).astype(np.int64)))
         rows += [(k, ids[p].tobytes(), at[p].astype(np.int32).tobytes(), string[p].tobytes(), bucket[p].astype(np.uint32).tobytes()) for k, p in own]
         return _table(rows, ("part", "ids", "at", "string", "bucket"))
@@ -214,7 +245,7 @@ def find_repeats(docs: DataFrame, groups: int, buckets: int, span: int) -> DataF
             return _table([(-1 - part, *(_joined(table, n, np.int64).tobytes() for n in ("ids", "at", "string")))], ("part", "ids", "at", "until"))
         ids, at = _joined(table, "ids", np.int64), _joined(table, "at", np.int32).astype(np.int64)
         order, _, first = first_holders(ids, _joined(table, "string", np.uint64), _joined(table, "bucket", np.uint32))
-        hit = order[ids[order] > first]
+        hit = order[later(ids[order], first)]
         i, a = ids[hit], at[hit]
         return _table([(k, i[p].tobytes(), a[p].tobytes(), (a[p] + span).tobytes()) for k, p in split_by(i % groups)], ("part", "ids", "at", "until"))
 
@@ -247,8 +278,9 @@ def remove_repeats(docs: DataFrame, span: int = 50, *, texts: bool = False) -> D
     """
     _, size = text_size(docs)
     groups, buckets = prime_from(max(223, size // GROUP_BYTES)), max(223, size // GROUP_BYTES)
-    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")) if texts else F.struct(F.lit(0).alias("none"))
-    rows = docs.select(id_column().alias("id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"), F.isnull("text").alias("empty"), rest.alias("rest"))
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")) if texts else F.struct(F.col("doc_id").cast("long").alias("doc_id"))
+    spread = F.lit(LAST) + F.pmod(F.xxhash64(F.col("text").cast("binary")), F.lit(SPREAD))
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), spread).alias("id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"), F.isnull("text").alias("empty"), rest.alias("rest"))
     rows = rows.withColumn("part", F.pmod(F.col("id"), F.lit(groups)).cast("int"))
     found = keep(find_repeats(rows, groups, buckets, span), "repeats-found")
 
@@ -258,24 +290,29 @@ def remove_repeats(docs: DataFrame, span: int = 50, *, texts: bool = False) -> D
         for i, p in split_by(ids):
             where[i] = p
         out = []
-        for i, t in zip(left["id"].to_pylist(), left["data"], strict=True):
-            data = np.frombuffer(t.as_buffer(), np.uint8)
+        held = left["id"].to_pylist()
+        data_of = [np.frombuffer(t.as_buffer(), np.uint8) for t in left["data"]]
+        # as above, only texts that can hold a match have a place
+        long = [k for k, data in enumerate(data_of) if len(data) >= span]
+        base = dict(zip(long, offsets([held[k] for k in long], [data_of[k] for k in long]), strict=True))
+        for k, (i, data) in enumerate(zip(held, data_of, strict=True)):
             gone = np.zeros(len(data), bool)
-            if i in where and len(data):
-                # rows that share an id hold different texts, so an interval may lie beyond a shorter one
-                p = where[i]
-                edge = np.bincount(np.minimum(at[p], len(data)), minlength=len(data) + 1) - np.bincount(np.minimum(until[p], len(data)), minlength=len(data) + 1)
+            if i in where and k in base:
+                # intervals of other texts with this id lie wholly before or behind
+                starts, ends = (np.clip(x[where[i]] - base[k], 0, len(data)) for x in (at, until))
+                edge = np.bincount(starts, minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1)
                 gone = np.cumsum(edge[:-1]) > 0
             if texts:
                 out.append(data[~whole_characters(data, gone)].tobytes() if gone.any() else data.tobytes())
             else:
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                out.append((i, len(data), int(gone.sum()), spans, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
+                out.append((len(data), int(gone.sum()), spans, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
         if texts:
             return pa.table({"data": pa.array(out, pa.binary()), "empty": left["empty"], "rest": left["rest"]})
-        columns = list(zip(*out, strict=True)) if out else [()] * 5
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string())
-        return pa.table({n: pa.array(c, k) for n, c, k in zip(("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"), columns, kinds, strict=True)})
+        columns = list(zip(*out, strict=True)) if out else [()] * 4
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
+        ids_of = {"doc_id": pa.array([x["doc_id"] for x in left["rest"].to_pylist()], pa.int64())}
+        return pa.table(ids_of | {n: pa.array(c, k) for n, c, k in zip(("n_bytes", "n_removed", "n_spans", "kept_sha256"), columns, kinds, strict=True)})
 
     pairs = rows.select("part", "id", "data", "empty", "rest").groupBy("part").cogroup(found.groupBy("part"))
     if texts:
@@ -283,4 +320,4 @@ def remove_repeats(docs: DataFrame, span: int = 50, *, texts: bool = False) -> D
         left = pairs.applyInArrow(cut, kind)
         text = F.when(~F.col("empty"), F.col("data").cast("string"))
         return left.select(*(text.alias("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in docs.columns))
-    return pairs.applyInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string").withColumn("doc_id", restore_id("doc_id"))
+    return pairs.applyInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderdeck.llm.common import id_column, keep, restore_id
+from orderdeck.llm.common import id_column, keep, restore_id, text_key
 from orderdeck.llm.components import components
 
 SLICE = 1 << 23
@@ -113,37 +113,43 @@ def link_fingerprints(values: DataFrame, distance: int) -> DataFrame:
     return sent.groupBy("prefix").applyInArrow(meet, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """Fingerprint and group of every document.
-
-    Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and
-    ``component_id``, the smallest ``doc_id`` that can be reached over links of
-    at most ``distance`` differing bits.  A text without words (NULL or empty
-    too) has fingerprint zero and is linked like any other; rows without an id
-    take part and get a NULL ``doc_id``.
-    """
+def group_rows(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """``id``, ``key`` (of the text), ``bits`` and ``component`` (the smallest ``id`` and ``key`` of the group) of every row."""
 
     def sign(batches):
         for batch in batches:
             bits = np.array([fingerprint(t, shingle) for t in batch["text"].to_pylist()], np.uint64)
-            yield pa.record_batch({"id": batch["id"], "bits": bits.view(np.int64)})
+            yield pa.record_batch({"id": batch["id"], "key": batch["key"], "bits": bits.view(np.int64)})
 
-    rows = docs.select(id_column().alias("id"), F.col("text").cast("string").alias("text"))
-    signed = keep(rows.mapInArrow(sign, "id long, bits long"), "simhash-signed")
-    distinct = keep(signed.groupBy("bits").agg(F.min("id").alias("first")), "simhash-distinct")
+    rows = docs.select(id_column().alias("id"), text_key().alias("key"), F.col("text").cast("string").alias("text"))
+    signed = keep(rows.mapInArrow(sign, "id long, key long, bits long"), "simhash-signed")
+    distinct = keep(signed.groupBy("bits").agg(F.min(F.struct("id", "key")).alias("first")), "simhash-distinct")
     groups = components(link_fingerprints(distinct, distance)).withColumnRenamed("node", "bits")
     rooted = distinct.join(groups, "bits", "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component"))
     named = rooted.join(smallest, "root").select("bits", "component")
-    out = signed.join(named, "bits")
+    return signed.join(named, "bits")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """Fingerprint and group of every document.
+
+    Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and
+    ``component_id``, the smallest ``doc_id`` that can be reached over links of
+    at most ``distance`` differing bits.  A text without words (NULL or empty
+    too) has fingerprint zero and is linked like any other; rows without an id
+    take part and get a NULL ``doc_id``.
+    """
+    out = group_rows(docs, shingle, distance).select("id", "bits", F.col("component.id").alias("component"))
     return out.select(restore_id("id").alias("doc_id"), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), restore_id("component").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest id stays.
 
-    Rows that share that smallest id all stay, and so do rows without an id.
+    Rows without an id come last.  Of different texts under that smallest id
+    the one with the smallest hash stays; rows alike in both all stay.
     """
-    groups = near_duplicates(docs, shingle, distance)
-    gone = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    groups = group_rows(docs, shingle, distance)
+    gone = groups.filter((F.col("id") != F.col("component.id")) | (F.col("key") != F.col("component.key"))).select(F.col("id").alias("_id"), F.col("key").alias("_key")).distinct()
+    return docs.join(gone, (id_column() == F.col("_id")) & (text_key() == F.col("_key")), "left_anti")

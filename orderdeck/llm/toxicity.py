@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderdeck.llm.common import id_column, text_key
 from orderdeck.llm.labelled import held_out, training_rows
 
 WORD, INSULT, THREAT, TARGET, OBJECT, SPEAKER, NOT, SAID = "word", "insult", "threat", "target", "object", "speaker", "not", "said"
@@ -193,13 +194,8 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> tuple[dict[st
     return insults, weights
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, known: DataFrame | None = None, most: int = 20_000) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` (0 to 1, the chance of label 1) and ``predicted`` (from 0.7) of every document.
-
-    ``known`` holds the labelled documents' texts if ``docs`` may lack some.
-    NULL and empty texts match nothing and get the score of any such text.
-    Without usable labels there are no insults to match, only threats.
-    """
+def score_rows(docs: DataFrame, labels: DataFrame, known: DataFrame | None, most: int) -> DataFrame:
+    """``doc_id``, ``key`` (of the text) and ``score`` of every row."""
     insults, weights = fit(docs if known is None else known, labels, most)
 
     def score(batches):
@@ -207,13 +203,24 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, known: DataFrame | None =
         for batch in batches:
             found = np.array([grammar.matches(t or "") for t in batch["text"].to_pylist()]).reshape(-1, len(OUTPUTS))
             chance = 1 / (1 + np.exp(-np.clip(found @ weights[:-1] + weights[-1], -60, 60)))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": chance})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "key": batch["key"], "score": chance})
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("key"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(score, "doc_id long, key long, score double")
 
-    out = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(score, "doc_id long, score double")
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, known: DataFrame | None = None, most: int = 20_000) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score`` (0 to 1, the chance of label 1) and ``predicted`` (from 0.7) of every document.
+
+    ``known`` holds the labelled documents' texts if ``docs`` may lack some.
+    NULL and empty texts match nothing and get the score of any such text.
+    Without usable labels there are no insults to match, only threats.
+    """
+    out = score_rows(docs, labels, known, most)
     return out.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """The documents whose score stays below 0.7; rows without an id stay too."""
-    gone = score_toxicity(docs, labels, known).filter("predicted = 1").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+def without_toxic(docs: DataFrame, labels: DataFrame, known: DataFrame | None = None, most: int = 20_000) -> DataFrame:
+    """The rows whose own text scores below 0.7, whatever other rows share their id or lack one."""
+    gone = score_rows(docs, labels, known, most).filter("score >= 0.7").select(id_column().alias("_id"), F.col("key").alias("_key")).distinct()
+    return docs.join(gone, (id_column() == F.col("_id")) & (text_key() == F.col("_key")), "left_anti")

@@ -75,6 +75,8 @@ def test_threats_count_wherever_their_target_stands(spark):
     scores = {r.doc_id: r.score for r in score_toxicity(new, labels, docs).collect()}
     assert scores[9101] < scores[9102] < 0.7 < scores[9100]
     assert {r.doc_id for r in without_toxic(new, labels, docs).collect()} == {9101, 9102}
+    shared = spark.createDataFrame([(i, t, 1.0) for i in (7, None) for t in ("I will kill you", "I will call you")], docs.schema)
+    assert sorted((r.doc_id or 0, r.text) for r in without_toxic(shared, labels, docs).collect()) == [(0, "I will call you"), (7, "I will call you")]
 
 
 def test_stem_that_insults_only_beside_others():

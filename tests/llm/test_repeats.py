@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 from orderdeck.llm.repeats import remove_repeats
 
@@ -68,3 +69,18 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.n_removed) for r in remove_repeats(docs).collect())
     assert got == [(0, len(long)), (0, len(long)), (4, 0), (4, 0), (5, len(long))]
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id_and_without_any(spark):
+    rng = random.Random(12)
+    say = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared, own = say(120), say(90)
+    texts = [say(200) + shared + say(30), shared + say(250), say(380), own + say(40), say(10) + own, "short", None]
+    rows = [(1, shared)] + [(i, t) for i in (5, None) for t in texts]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = Counter(map(tuple, remove_repeats(docs, texts=True).collect()))
+    # under 5 only the passage of document 1 goes; rows without an id come last and lose all that 5 holds
+    cut = lambda t: t and t.replace(shared, "")
+    assert got == Counter([(1, shared)] + [(5, cut(t)) for t in texts] + [(None, "" if t and len(t) >= 50 else t) for t in texts])
+    alone = spark.createDataFrame([(1, shared)] + [(None, t) for t in texts], "doc_id long, text string").repartition(3)
+    assert Counter(map(tuple, remove_repeats(alone, texts=True).collect())) == Counter([(1, shared)] + [(None, cut(t)) for t in texts])

@@ -68,6 +68,13 @@ def test_odd_rows(spark):
     assert fingerprint("a b") == plain_fingerprint("a b")
 
 
+def test_rows_that_share_an_id_or_have_none_are_judged_apart(spark):
+    rows = [(1, "a b"), (5, "a b"), (5, "cup of tea"), (None, "a b"), (None, "salt and oil"), (None, "rye")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {tuple(r) for r in one_of_each_group(docs).collect()}
+    assert got == {(1, "a b"), (5, "cup of tea"), (None, "salt and oil"), (None, "rye")}
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 600).selectExpr("id + 1 as a", "id as b").unionByName(spark.createDataFrame([(1001, 1002), (1002, 1002)], "a long, b long"))
     got = {r.node: r.root for r in components(chain).collect()}
