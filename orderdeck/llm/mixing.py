@@ -5,9 +5,11 @@ Source blocks are jobs on one processor.  Block ``j`` of a source with weight
 Taking the released block with the earliest deadline in each slot keeps every
 source within one block of its target share at any point of the stream.
 
-Weights are rounded to shares of a fixed cycle of slots.  After a cycle every
-source has had exactly its share, so the schedule repeats: one cycle is worked
-out once, and every block of any number finds its slot by division.
+The cycle is the common denominator of the weights.  After it every source has
+had exactly its share, so the schedule repeats: one cycle is worked out once,
+and every block of any number finds its slot by division.  Only weights whose
+common denominator is over ``LONGEST`` are rounded, to a cycle of that length; a
+source may then stray by one more block in each such cycle.
 """
 
 from __future__ import annotations
@@ -15,28 +17,44 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 from fractions import Fraction
+from math import lcm
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderdeck.llm.common import id_column, restore_id
 
-CYCLE = 4096
+LONGEST = 1 << 20
 
 
-def shares(weights: Mapping[str | None, float], cycle: int = CYCLE) -> dict[str | None, int]:
-    """Slots of each source in one cycle: at least one each, largest remainders first."""
+def shares(weights: Mapping[str | None, float], cycle: int | None = None) -> dict[str | None, int]:
+    """Slots of each source in one cycle, by default the shortest that fits the weights exactly.
+
+    Decimal weights count as written: 0.2 is a fifth.  In a given cycle each
+    source has at least one slot, and largest remainders come first.
+    """
     if not weights:
         return {}
-    if len(weights) > cycle:
+    if cycle and len(weights) > cycle:
         raise ValueError(f"more than {cycle} sources need a longer cycle")
     if any(not w > 0 for w in weights.values()):
         raise ValueError("weights must be positive")
-    total = sum(map(Fraction, weights.values()))
-    exact = {s: Fraction(w) / total * (cycle - len(weights)) for s, w in weights.items()}
-    out = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))[: cycle - sum(out.values())]:
+    given = {s: Fraction(str(w)) for s, w in weights.items()}
+    total = sum(given.values())
+    exact = {s: w / total for s, w in given.items()}
+    if not cycle:
+        cycle = lcm(*(x.denominator for x in exact.values()))
+        if cycle > max(LONGEST, 256 * len(weights)):
+            cycle = max(LONGEST, 256 * len(weights))
+    exact = {s: x * cycle for s, x in exact.items()}
+    out = {s: max(1, int(x)) for s, x in exact.items()}
+    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))
+    for s in [s for s in by_rest if exact[s] >= 1][: max(0, cycle - sum(out.values()))]:
         out[s] += 1
+    # slots given to sources too light for one come from the heaviest
+    while (over := sum(out.values()) - cycle) > 0:
+        heaviest = max(out, key=lambda s: (out[s], str(s)))
+        out[heaviest] -= min(over, max(1, out[heaviest] // 100))
     return out
 
 
@@ -103,11 +121,11 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, bloc
     numbered = ids.withColumn("_nth", F.row_number().over(within) - 1).join(runs, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_run") == F.col("_r")))
     numbered = numbered.withColumn("_nth", F.col("_nth") + F.col("_before")).withColumn("block_no", F.floor(F.col("_nth") / block))
     plan = spark.createDataFrame([(s, j, slot) for s, j, slot in cycle], "_of string, _j long, _slot long")
-    per = plan.groupBy("_of").agg(F.count("_j").alias("_n"), F.collect_list(F.struct("_j", "_slot")).alias("_l"))
-    per = per.select("_of", "_n", F.transform(F.array_sort("_l"), lambda x: x["_slot"]).alias("_slots"))
-    out = numbered.join(F.broadcast(per), F.col("_source").cast("string").eqNullSafe(F.col("_of")))
-    turn = F.floor(F.col("block_no") / F.col("_n"))
-    slot = turn * sum(1 for _ in cycle) + F.element_at("_slots", (F.col("block_no") % F.col("_n") + 1).cast("int"))
+    per = plan.groupBy(F.col("_of").alias("_s2")).agg(F.count("_j").alias("_n"))
+    source = F.col("_source").cast("string")
+    out = numbered.join(F.broadcast(per), source.eqNullSafe(F.col("_s2"))).withColumn("_turn", F.floor(F.col("block_no") / F.col("_n")))
+    out = out.join(F.broadcast(plan), source.eqNullSafe(F.col("_of")) & (F.col("block_no") - F.col("_turn") * F.col("_n") == F.col("_j")))
+    slot = F.col("_turn") * len(cycle) + F.col("_slot")
     return out.select(*names, "block_no", slot.alias("slot"), (F.col("_nth") % block).alias("place"))
 
 

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from orderdeck.llm.jobs import SOURCE_WEIGHTS
 from orderdeck.llm.mixing import in_mixed_order, mix, schedule, shares
 from orderdeck.llm.packing import hilbert_key, pack
 
@@ -25,6 +26,14 @@ def test_no_source_strays_a_block_from_its_share(weights):
         assert all(abs(seen[s] - (slot + 1) * n / 512) < 1 for s, n in slots.items())
 
 
+@pytest.mark.parametrize("weights", [SOURCE_WEIGHTS | {f"src{k}": 0.035 for k in range(5, 20)}, {"a": 1 / 3, "b": 0.5}, {str(k): 1 for k in range(5000)}])
+def test_given_weights_hold_over_many_cycles(weights):
+    slots = shares(weights)
+    cycle, total = sum(slots.values()), sum(weights.values())
+    blocks = 100_000
+    assert all(abs(n * blocks / cycle - w / total * blocks) < 1 for n, w in ((slots[s], w) for s, w in weights.items()))
+
+
 def test_mix_keeps_all_rows_and_follows_weights(spark):
     rows = [(k, "abc"[min(k % 6, 2)], k) for k in range(6000)] + [(None, None, 1), (None, None, 1), (3, "a", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, slot long").repartition(7)
