@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderdeck.llm.jobs import SOURCE_WEIGHTS, table, tokenizer_path
-from orderdeck.llm.mixing import in_mixed_order
+from orderdeck.llm.mixing import mix
 from orderdeck.llm.packing import pack
 from orderdeck.llm.repeats import remove_repeats
 from orderdeck.llm.simhash import one_of_each_group
@@ -34,13 +34,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in an order that follows the sources' target weights."""
-    return in_mixed_order(docs, SOURCE_WEIGHTS)
+    """All documents, each with its ``slot`` in a stream that follows the sources' target weights."""
+    return mix(docs, SOURCE_WEIGHTS).orderBy("slot", "place").drop("block_no", "place")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents in sequences of 4,096 tokens."""
-    return pack(docs, tokenizer_path())
+    """The pieces of all documents in sequences of 4,096 tokens, which follow the mix from stretch to stretch."""
+    return pack(docs, tokenizer_path(), leading="slot")
 
 
 STAGES = [

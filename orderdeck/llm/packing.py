@@ -25,6 +25,8 @@ DIMENSIONS, BITS, BUCKETS, GRAM = 3, 10, 1024, 5
 PROJECTION = np.random.default_rng(7).choice([-1.0, 1.0], (BUCKETS, DIMENSIONS))
 NORMAL = np.array([(1 + erf(x / 2**0.5)) / 2 for x in np.linspace(-4, 4, 8001)])
 PARTITION_BYTES = 64 << 20
+#: Places of a leading order that are packed together.
+STRETCH = 512
 CACHE = 400_000
 #: Words that every step of the tokenizer treats alike: Latin-1 letters, then full stops and commas.
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
@@ -110,7 +112,7 @@ class WordTokenizer:
         return b"".join(map(known.__getitem__, words))
 
 
-def pack(docs: DataFrame, tokenizer: str, *, length: int = 4096, end_id: int = 2) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, *, length: int = 4096, end_id: int = 2, leading: str | None = None, stretch: int = STRETCH) -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``length`` tokens.
 
     ``tokenizer`` is the path of a word-based ``tokenizers`` file; each
@@ -121,6 +123,11 @@ def pack(docs: DataFrame, tokenizer: str, *, length: int = 4096, end_id: int = 2
     of a partition goes to sequences whose lengths are powers of two, so no
     sequence needs padding.
 
+    ``leading`` names a column of whole numbers, such as the slots of a mix.  Its
+    order then holds from stretch to stretch of so many numbers, and similar
+    documents are put together within each: sequences read by ``sequence_id``
+    keep the mix.
+
     A NULL or empty text is just the end id.  Rows without an id or with a
     repeated one are packed like any other.
     """
@@ -130,7 +137,7 @@ def pack(docs: DataFrame, tokenizer: str, *, length: int = 4096, end_id: int = 2
         for batch in batches:
             points = np.array([coordinates((t or "").encode()) for t in batch["text"].to_pylist()]).reshape(-1, DIMENSIONS)
             key = hilbert_key(np.minimum(points * (1 << BITS), (1 << BITS) - 1).astype(np.int64))
-            yield pa.record_batch({"id": batch["id"], "key": pa.array(key), "text": batch["text"]})
+            yield pa.record_batch({"id": batch["id"], "part": batch["part"], "key": pa.array(key), "text": batch["text"]})
 
     def fill(batches):
         tokens = WordTokenizer(tokenizer)
@@ -169,9 +176,10 @@ def pack(docs: DataFrame, tokenizer: str, *, length: int = 4096, end_id: int = 2
         names = ("id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
         return pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*done, strict=True) if done else [()] * 7)], names)
 
-    placed = docs.select(id_column().alias("id"), F.col("text").cast("string").alias("text")).mapInArrow(place, "id long, key long, text string")
+    part = F.floor(F.col(leading) / stretch).cast("long") if leading else F.lit(0).cast("long")
+    placed = docs.select(id_column().alias("id"), part.alias("part"), F.col("text").cast("string").alias("text")).mapInArrow(place, "id long, part long, key long, text string")
     placed = keep(placed, "packing-placed")
     partitions = max(docs.sparkSession.sparkContext.defaultParallelism, size // PARTITION_BYTES)
-    along = placed.repartitionByRange(partitions, "key", "id").sortWithinPartitions("key", "id").select("id", "text")
+    along = placed.repartitionByRange(partitions, "part", "key", "id").sortWithinPartitions("part", "key", "id").select("id", "text")
     out = along.mapInArrow(fill, "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
     return out.select(restore_id("id").alias("doc_id"), *out.columns[1:])

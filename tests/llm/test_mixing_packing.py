@@ -34,6 +34,18 @@ def test_given_weights_hold_over_many_cycles(weights):
     assert all(abs(n * blocks / cycle - w / total * blocks) < 1 for n, w in ((slots[s], w) for s, w in weights.items()))
 
 
+def test_sequences_keep_the_mix(spark):
+    # made-up texts: each source has words of its own, so similarity alone would keep the sources apart
+    docs = spark.createDataFrame([(k, "abc"[k % 3], " ".join(["tea pot", "red car", "old sun"][k % 3] for _ in range(40))) for k in range(6000)], "doc_id long, source string, text string")
+    mixed = mix(docs, {"a": 0.2, "b": 0.3, "c": 0.5}, block=4)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack(mixed, path, length=512, leading="slot", stretch=50).filter("start = 0").orderBy("sequence_id", "offset").collect()
+    assert len(pieces) == 6000
+    for at in range(0, 3000, 600):
+        part = Counter("abc"[r.doc_id % 3] for r in pieces[at : at + 600])
+        assert all(abs(part[s] / 600 - w) < 0.05 for s, w in {"a": 0.2, "b": 0.3, "c": 0.5}.items())
+
+
 def test_mix_keeps_all_rows_and_follows_weights(spark):
     rows = [(k, "abc"[min(k % 6, 2)], k) for k in range(6000)] + [(None, None, 1), (None, None, 1), (3, "a", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, slot long").repartition(7)
