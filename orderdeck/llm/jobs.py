@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderdeck.llm.bpe import decode_ids, encode_texts
 from orderdeck.llm.mixing import mix
 from orderdeck.llm.outliers import judge_statistics
 from orderdeck.llm.packing import pack
 from orderdeck.llm.pages import extract_pages
 from orderdeck.llm.quality import score_quality
 from orderdeck.llm.repeats import remove_repeats
+from orderdeck.llm.runs import periodic_runs
 from orderdeck.llm.simhash import near_duplicates
 from orderdeck.llm.toxicity import score_toxicity
 from orderdeck.llm.vectors import nearest_vectors
@@ -73,3 +75,27 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces in training sequences."""
     return pack(table(spark, root, "documents"), tokenizer_path())
+
+
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text that they decode to."""
+    encoded = encode_texts(table(spark, root, "documents"), tokenizer_path(), carry=["doc_id"])
+    counted = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), "ids")
+    decoded = decode_ids(counted, tokenizer_path(), carry=["doc_id", "n_tokens", "ids_sha256"])
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with most repeats, and digests of all runs and of the collapsed text."""
+    found = periodic_runs(docs, carry=["doc_id"])
+    more = lambda best, run: F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+    top = F.aggregate("runs", F.lit(None).cast("struct<start: long, length: long, period: long>"), more)
+    line = lambda run: F.concat(F.concat_ws(",", *[run[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n"))
+    return found.withColumn("top", top).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("top.length * 1000 div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
