@@ -12,6 +12,7 @@ from orderdeck.llm.mixing import mix
 from orderdeck.llm.outliers import judge_statistics
 from orderdeck.llm.packing import pack
 from orderdeck.llm.pages import extract_pages
+from orderdeck.llm.phrases import mine_phrases
 from orderdeck.llm.quality import score_quality
 from orderdeck.llm.repeats import remove_repeats
 from orderdeck.llm.runs import periodic_runs
@@ -99,3 +100,8 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return mine_phrases(table(spark, root, "documents"))
