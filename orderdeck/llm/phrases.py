@@ -208,9 +208,11 @@ def mine_phrases(docs: DataFrame, *, most: int = 2000, least: int = 100, longest
                         if len(at):
                             yield _phrase_counts(text, length, at, key)
 
-        beside = lambda side: F.when((F.min(side) == F.max(side)) & (F.min(side) != ""), True).otherwise(False)
-        grown = texts.mapInArrow(grow, _COUNTS).groupBy("lang", "phrase").agg(
-            F.first("n_words").alias("n_words"), F.sum("a").alias("a"), (beside("left") | beside("right")).alias("inside"))
+        # numbers, unlike strings, are compared within a hash aggregation
+        marks = [F.when(F.col(side) == "", 0).otherwise(F.xxhash64(side)).alias(side) for side in ("left", "right")]
+        beside = lambda side: (F.min(side) == F.max(side)) & (F.min(side) != 0)
+        grown = texts.mapInArrow(grow, _COUNTS).select("lang", "phrase", "n_words", "a", *marks).groupBy("lang", "phrase").agg(
+            F.max("n_words").alias("n_words"), F.sum("a").alias("a"), (beside("left") | beside("right")).alias("inside"))
         grown = grown.filter(F.col("a") >= least).select("lang", "phrase", "n_words", "a", (~F.col("inside") | (F.col("n_words") == longest)).alias("whole"))
         found.append(keep(grown, "phrases-grown"))
         scores = keep(_score(reduce(DataFrame.unionByName, found).dropDuplicates(["lang", "phrase"]), totals), "phrases-scores")
