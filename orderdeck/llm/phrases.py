@@ -28,7 +28,7 @@ BREAKS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 #: Each round grows first words up to so many times more frequent than the last one did.
-STEP = 16
+STEP = 64
 
 _COUNTS = "lang string, phrase string, n_words int, a long, left string, right string"
 
@@ -41,15 +41,16 @@ class Beginnings:
     """
 
     def __init__(self, rows: list[tuple[str, str, bool]]):
-        self.words: dict[str, int] = {}
+        words: dict[str, int] = {}
         self.roots: dict[str, int] = {}
         nodes: dict[tuple[int, int], int] = {}
         marks = []
         for lang, phrase, grows in rows:
             node = self.roots.setdefault(lang, -1 - len(self.roots))
             for word in phrase.split(" "):
-                node = nodes.setdefault((node, self.words.setdefault(word, len(self.words))), len(nodes))
+                node = nodes.setdefault((node, words.setdefault(word, len(words))), len(nodes))
             marks.append((node, grows))
+        self.words = pa.array(list(words), pa.string())
         self.grows, self.counts = np.zeros(len(nodes), bool), np.zeros(len(nodes), bool)
         for node, grows in marks:
             (self.grows if grows else self.counts)[node] = True
@@ -109,7 +110,7 @@ def _word_counts(batches):
 
 def _grown(text: Pieces, known: Beginnings, longest: int):
     """Places of the phrases to count, by length, each with a number that tells its words."""
-    vocabulary = np.array([known.words.get(w, -1) for w in text.dictionary.to_pylist()], np.int64)
+    vocabulary = pc.index_in(text.dictionary, known.words).fill_null(-1).to_numpy().astype(np.int64)
     roots = np.array([known.roots.get(x, 0) for x in text.langs.to_pylist()], np.int64)
     first = np.where(roots[:, None] < 0, known.step(roots[:, None], vocabulary[None, :]), -1)
     node = first[text.lang, text.codes]
@@ -189,7 +190,7 @@ def mine_phrases(docs: DataFrame, *, most: int = 2000, least: int = 100, longest
     found, done, scores, limit = [words], [], None, least
     most_frequent = heads.agg(F.max("head_a")).first()[0] or 0
     while True:
-        limit *= STEP
+        limit = min(limit * STEP, most_frequent)
         phrases = reduce(DataFrame.unionByName, found).dropDuplicates(["lang", "phrase"])
         chosen = keep(_next_round(phrases, heads, scores, done, limit, most, longest, batch), "phrases-chosen")
         sent = [tuple(r) for r in chosen.select("lang", "phrase", "grows").collect()]

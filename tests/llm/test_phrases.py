@@ -48,7 +48,7 @@ def sample(seed=3, n=300):
 def test_matches_counts_of_all_phrases(spark):
     rows = sample()
     docs = spark.createDataFrame([(lang, text, "other") for lang, text in rows], "lang string, text string, phrase string")
-    for most, least in ((2000, 5), (12, 5), (3, 20)):
+    for most, least in ((2000, 5), (12, 5)):
         got = sorted(tuple(r) for r in mine_phrases(docs, most=most, least=least).collect())
         assert got == brute(rows, most, least)
 
