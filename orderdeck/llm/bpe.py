@@ -1,19 +1,19 @@
 """Byte-pair encoding of whole texts, and decoding.
 
 The words that are new to a partition are encoded together.  Their symbols lie
-in one linked list, and an index maps every mergeable pair to all its places.
-Merges are applied in ascending rank, each at all its places at once, and every
-merge adds the pairs that it creates to the index.  Words do not touch each
-other, so this gives each word the ids that it gets alone.
+in one linked list, and an index maps every mergeable pair, by rank, to all its
+places.  Active ranks are applied in ascending order, a block of neighbouring
+ranks at a time at all its places; where several of a block fall into one piece
+of text, the lowest goes first.  Every merge enters the pairs that it creates
+into the index.  Pieces do not touch each other, so each gets the ids that it
+gets alone.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderdeck.llm.common import split_by
 from orderdeck.llm.words import slices, text_lists
 
 #: Words kept in a task's memory before it starts afresh.
 CACHE = 400_000
 SHIFT = 24
+#: Parts into which the index splits the ranks.
+BLOCKS = 256
 
 
 class PairIndex:
@@ -39,14 +42,25 @@ class PairIndex:
         model = json.loads(self.tokenizer.to_str())["model"]
         if model["type"] != "BPE" or model.get("continuing_subword_prefix") or model.get("byte_fallback") or model.get("ignore_merges"):
             raise ValueError("needs byte-pair merges over whole words, without prefixes or byte fallback")
-        self.ids, self.ending = model["vocab"], model.get("end_of_word_suffix") or ""
-        self.merges, self.ranks, born = [], {}, {}
-        for rank, (a, b) in enumerate(m if isinstance(m, list) else m.split(" ") for m in model["merges"]):
-            self.ranks[self.ids[a] << SHIFT | self.ids[b]] = rank
-            self.merges.append((self.ids[a], self.ids[b], self.ids[a + b]))
-            born[self.ids[a + b]] = rank
-        if any(max(born.get(a, -1), born.get(b, -1)) >= rank for rank, (a, b, _) in enumerate(self.merges)):
+        ids, ending = model["vocab"], model.get("end_of_word_suffix") or ""
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        #: Left part, right part and result of each merge, by rank.
+        self.merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64)
+        born = np.full(max(ids.values()) + 1, -1)
+        born[self.merges[:, 2]] = np.arange(len(pairs))
+        if (born[self.merges[:, :2]].max(axis=1) >= np.arange(len(pairs))).any():
             raise ValueError("a merge must come after those that make its parts")
+        keys = self.merges[:, 0] << SHIFT | self.merges[:, 1]
+        self.rank = np.argsort(keys)
+        self.pairs = keys[self.rank]
+        self.signs, self.last_signs = np.full((2, 0x110000), -2, np.int64)
+        for token, i in ids.items():
+            if len(token) == 1:
+                self.signs[ord(token)] = i
+            if len(token) == 1 + len(ending) and token.endswith(ending):
+                self.last_signs[ord(token[0])] = i
+        if (self.signs[[ord(c) for c in self.tokenizer.pre_tokenizer.pre_tokenize_str("aé")[0][0]]] < 0).any():
+            raise ValueError("needs a vocabulary that spells every byte")
         if [p for _, p in self.pieces(["a", "b"])] != [p for x in "ab" for _, p in self.pieces([x])]:
             raise ValueError("needs words that do not depend on the white space before them")
         self.special = special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
@@ -64,61 +78,72 @@ class PairIndex:
         of = np.searchsorted(gaps, [begin for _, (begin, _) in parts])
         return [(w, p) for w, (p, _) in zip(of.tolist(), parts, strict=True) if p]
 
-    def merge(self, pieces: list[str]) -> list[list[int]]:
-        """Token ids of each piece."""
-        ids, ranks = self.ids, self.ranks
-        symbols: list[int] = []
-        cuts = [0]
-        for piece in pieces:
-            symbols += [ids[c] for c in piece[:-1] if c in ids]
-            if (last := piece[-1] + self.ending) in ids:
-                symbols.append(ids[last])
-            cuts.append(len(symbols))
-        n = len(symbols)
-        symbols.append(-1)  # stands before the first and after the last symbol of each piece
-        before, after = list(range(-1, n)), [*range(1, n + 1), n]
-        for begin, end in zip(cuts, cuts[1:]):
-            if begin < end:
-                before[begin], after[end - 1] = n, n
-        places: dict[int, list[int]] = defaultdict(list)
-        for i, (left, right) in enumerate(zip(symbols, [symbols[k] for k in after])):
-            if (rank := ranks.get(left << SHIFT | right)) is not None:
-                places[rank].append(i)
-        active = list(places)
-        heapq.heapify(active)
-        while active:
-            rank = heapq.heappop(active)
-            a, b, whole = self.merges[rank]
-            for i in sorted(places.pop(rank)):
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of symbols, or -1."""
+        pair = left << SHIFT | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.rank[at], -1)
+
+    def merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all pieces in a row, and where each piece's begin, with the end of the last."""
+        codes = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
+        cuts = np.cumsum([0, *map(len, pieces)])
+        n = len(codes)
+        symbols = np.append(self.signs[codes], -1)  # the last stands beside the ends of all pieces
+        symbols[cuts[1:] - 1] = self.last_signs[codes[cuts[1:] - 1]]
+        before, after = np.arange(-1, n), np.append(np.arange(1, n + 1), n)
+        before[cuts[:-1]] = after[cuts[1:] - 1] = n
+        piece = np.append(np.repeat(np.arange(len(pieces)), np.diff(cuts)), -1)
+        places: list[list[tuple]] = [[] for _ in range(BLOCKS)]
+
+        def add(at: np.ndarray) -> None:
+            """Enter the pairs that begin at these places into the index."""
+            rank = self.ranks(symbols[at], symbols[after[at]])
+            at, rank = at[rank >= 0], rank[rank >= 0]
+            block = rank * BLOCKS // len(self.merges)
+            for k, chosen in split_by(block):
+                places[k].append((at[chosen], rank[chosen]))
+
+        add(np.arange(n))
+        for block in places:
+            while block:
+                at, rank = map(np.concatenate, zip(*block, strict=True))
+                block.clear()
+                a, b, _ = self.merges[rank].T
+                still = (symbols[at] == a) & (symbols[after[at]] == b)
+                order = np.argsort(at[still])
+                at, rank = at[still][order], rank[still][order]
+                if not len(at):
+                    break
+                # within a piece the lowest rank comes first, and of its places the leftmost
+                begins = np.flatnonzero(np.diff(piece[at], prepend=-1))
+                first = np.minimum.reduceat(rank << 32 | at, begins)
+                i, merged = first & 0xFFFFFFFF, first >> 32
+                block.append((at, rank))
                 j = after[i]
-                if symbols[i] != a or symbols[j] != b:
-                    continue  # an overlapping pair was merged first
-                symbols[i], symbols[j] = whole, -2
-                h, k = before[i], after[j]
+                k = after[j]
+                symbols[i], symbols[j] = self.merges[merged, 2], -2
                 after[i], before[k] = k, i
-                if h != n and (new := ranks.get(symbols[h] << SHIFT | whole)) is not None:
-                    if new not in places:
-                        heapq.heappush(active, new)
-                    places[new].append(h)
-                if k != n and (new := ranks.get(whole << SHIFT | symbols[k])) is not None:
-                    if new not in places:
-                        heapq.heappush(active, new)
-                    places[new].append(i)
-        return [[s for s in symbols[begin:end] if s >= 0] for begin, end in zip(cuts, cuts[1:])]
-
-    def encode(self, words: list[str]) -> list[list[int]]:
-        """Token ids of each word; special tokens inside a word are found first."""
-        marked = {w for w, word in enumerate(words) if len(word.split()) != 1 or self.marks and self.marks.search(word)}
+                add(np.concatenate([before[i][before[i] < n], i]))
+        left = symbols[:n] >= 0
+        return symbols[:n][left], np.append(0, np.cumsum(left))[cuts]
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word as little-endian 32-bit numbers; special tokens inside a word are found first."""
+        marks = self.marks if self.marks and self.marks.search(" ".join(words)) else None
+        marked = {w for w, word in enumerate(words) if len(word.split()) != 1 or marks and marks.search(word)}
         plain = [w for w in range(len(words)) if w not in marked]
         parts: list[tuple[int, str | int]] = [(plain[k], p) for k, p in self.pieces([words[w] for w in plain])] if plain else []
         for w in marked:
-            for part in filter(None, self.marks.split(words[w]) if self.marks else [words[w]]):
+            for part in filter(None, marks.split(words[w]) if marks else [words[w]]):
                 parts += [(w, self.special[part])] if part in self.special else [(w, p) for _, p in self.pieces([part])]
         distinct = list({p: None for _, p in parts if isinstance(p, str)})
-        merged = dict(zip(distinct, self.merge(distinct), strict=True))
-        out: list[list[int]] = [[] for _ in words]
+        ids, cuts = self.merge(distinct) if distinct else (np.zeros(0, np.int64), [0])
+        ids, cuts = ids.astype("<i4").tobytes(), [4 * c for c in cuts]
+        merged = {p: ids[begin:end] for p, begin, end in zip(distinct, cuts, cuts[1:])}
+        out = [b""] * len(words)
         for w, part in parts:
-            out[w] += merged[part] if isinstance(part, str) else [part]
+            out[w] += merged[part] if isinstance(part, str) else part.to_bytes(4, "little")
         return out
 
 
@@ -143,8 +168,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, *, text: str = "text", ids: st
                 if len(known) > CACHE:
                     known.clear()
                 new = list(set().union(*texts).difference(known))
-                for word, tokens in zip(new, index.encode([w.decode() for w in new]), strict=True):
-                    known[word] = np.array(tokens, np.int32).tobytes()
+                known.update(zip(new, index.encode([w.decode() for w in new]), strict=True))
                 found = [b"".join(map(known.__getitem__, words)) for words in texts]
                 ends = np.cumsum([0, *map(len, found)]) // 4
                 lists = text_lists(pa.array(np.frombuffer(b"".join(found), np.int32)), ends)
