@@ -19,4 +19,4 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, most: int) ->
     """
     known = labels.filter(~held_out() & F.col(label).isNotNull() & F.col("doc_id").isNotNull())
     chosen = known.select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("label")).orderBy(F.xxhash64("_id"), "_id", "label").limit(most)
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select(F.coalesce("text", F.lit("")).alias("text"), "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select(F.coalesce("text", F.lit("")).alias("text"), "label")

@@ -27,10 +27,16 @@ from orderdeck.llm.common import id_column, restore_id
 LONGEST = 1 << 20
 
 
+def as_written(weight: float) -> Fraction:
+    """The simple fraction that a weight stands for, such as 1/3, or else its decimals."""
+    near = Fraction(weight).limit_denominator(1000)
+    return near if float(near) == float(weight) else Fraction(str(weight))
+
+
 def shares(weights: Mapping[str | None, float], cycle: int | None = None) -> dict[str | None, int]:
     """Slots of each source in one cycle, by default the shortest that fits the weights exactly.
 
-    Decimal weights count as written: 0.2 is a fifth.  In a given cycle each
+    Weights count as written: 0.2 is a fifth, and 1 / 3 a third.  In a given cycle each
     source has at least one slot, and largest remainders come first.
     """
     if not weights:
@@ -39,7 +45,7 @@ def shares(weights: Mapping[str | None, float], cycle: int | None = None) -> dic
         raise ValueError(f"more than {cycle} sources need a longer cycle")
     if any(not w > 0 for w in weights.values()):
         raise ValueError("weights must be positive")
-    given = {s: Fraction(str(w)) for s, w in weights.items()}
+    given = {s: as_written(w) for s, w in weights.items()}
     total = sum(given.values())
     exact = {s: w / total for s, w in given.items()}
     if not cycle:
@@ -106,7 +112,7 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, bloc
     """
     spark = docs.sparkSession
     names = [c for c in docs.columns if c not in ("block_no", "slot", "place")]
-    ids = docs.select(F.col("source").alias("_source"), F.xxhash64(id_column()).alias("_order"), *names)
+    ids = docs.select(F.col("source").alias("_source"), F.xxhash64(id_column()).alias("_order"), F.struct(*names).alias("_row"))
     # a run of hash values is small enough for one task, however many rows a source has
     counted = ids.groupBy("_source").count().collect()
     if not counted:
@@ -117,7 +123,7 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, bloc
     ids = ids.withColumn("_run", F.shiftright("_order", shift))
     before = Window.partitionBy("_source").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     runs = ids.groupBy("_source", "_run").count().select(F.col("_source").alias("_s"), F.col("_run").alias("_r"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("_source", "_run").orderBy("_order", *(["doc_id"] if "doc_id" in names else []))
+    within = Window.partitionBy("_source", "_run").orderBy("_order", *(["_row.doc_id"] if "doc_id" in names else []))
     numbered = ids.withColumn("_nth", F.row_number().over(within) - 1).join(runs, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_run") == F.col("_r")))
     numbered = numbered.withColumn("_nth", F.col("_nth") + F.col("_before")).withColumn("block_no", F.floor(F.col("_nth") / block))
     plan = spark.createDataFrame([(s, j, slot) for s, j, slot in cycle], "_of string, _j long, _slot long")
@@ -126,7 +132,7 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, bloc
     out = numbered.join(F.broadcast(per), source.eqNullSafe(F.col("_s2"))).withColumn("_turn", F.floor(F.col("block_no") / F.col("_n")))
     out = out.join(F.broadcast(plan), source.eqNullSafe(F.col("_of")) & (F.col("block_no") - F.col("_turn") * F.col("_n") == F.col("_j")))
     slot = F.col("_turn") * len(cycle) + F.col("_slot")
-    return out.select(*names, "block_no", slot.alias("slot"), (F.col("_nth") % block).alias("place"))
+    return out.select("_row.*", "block_no", slot.alias("slot"), (F.col("_nth") % block).alias("place"))
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None, block: int = 16) -> DataFrame:

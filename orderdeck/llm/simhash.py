@@ -152,4 +152,4 @@ def one_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4) -> D
     """
     groups = group_rows(docs, shingle, distance)
     gone = groups.filter((F.col("id") != F.col("component.id")) | (F.col("key") != F.col("component.key"))).select(F.col("id").alias("_id"), F.col("key").alias("_key")).distinct()
-    return docs.join(gone, (id_column() == F.col("_id")) & (text_key() == F.col("_key")), "left_anti")
+    return docs.join(gone.alias("gone"), (id_column() == F.col("gone._id")) & (text_key() == F.col("gone._key")), "left_anti")

@@ -142,7 +142,7 @@ def keys(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in STEMS if len(word) >= n)]
 
 
-def learn_insults(sample: DataFrame, most: int = 5000) -> dict[str, float]:
+def learn_insults(sample: DataFrame) -> dict[str, float]:
     """Words and stems that toxic documents hold far more often than chance allows, weighted by their log-odds."""
 
     def distinct(batches):
@@ -164,7 +164,7 @@ def learn_insults(sample: DataFrame, most: int = 5000) -> dict[str, float]:
     clean = F.col("n") - F.col("t")
     evidence = F.col("t") * F.log(share / rate) + F.when(clean > 0, clean * F.log((1 - share) / (1 - rate))).otherwise(0.0)
     # a word may be as rare as one in a million and still not get here by chance
-    found = counts.withColumn("g", evidence).filter((share > 0.8) & (F.col("g") > log(1e6) - 3)).orderBy(F.desc("g"), "word").limit(most)
+    found = counts.withColumn("g", evidence).filter((share > 0.8) & (F.col("g") > log(1e6) - 3))
     return {r["word"]: log((r["t"] + 0.5) / (r["n"] - r["t"] + 0.5)) / 4 for r in found.collect() if r["word"] not in FUNCTION_WORDS}
 
 
@@ -223,4 +223,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, known: DataFrame | None =
 def without_toxic(docs: DataFrame, labels: DataFrame, known: DataFrame | None = None, most: int = 20_000) -> DataFrame:
     """The rows whose own text scores below 0.7, whatever other rows share their id or lack one."""
     gone = score_rows(docs, labels, known, most).filter("score >= 0.7").select(id_column().alias("_id"), F.col("key").alias("_key")).distinct()
-    return docs.join(gone, (id_column() == F.col("_id")) & (text_key() == F.col("_key")), "left_anti")
+    return docs.join(gone.alias("gone"), (id_column() == F.col("gone._id")) & (text_key() == F.col("gone._key")), "left_anti")
