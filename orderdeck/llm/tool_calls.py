@@ -13,16 +13,19 @@ from orderdeck.llm.common import keep
 
 #: A value ``@id`` in a call's arguments stands for the result of call ``id`` of the same conversation.
 REFERENCE = "^@(.+)$"
+#: A JSON string, or a whole number written with a fraction of zero, such as 1.0.
+STRING_OR_WHOLE = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9]+)\.0(?=[,\]}])'
 
 
 def _kind(value: Column) -> Column:
-    """JSON type of a value."""
+    """JSON type of a value; 5.0 is an integer like 5."""
     kind = F.schema_of_variant(value)
+    fraction = F.try_variant_get(value, "$", "double") % 1
     return (
         F.when(kind == "STRING", "string")
         .when(kind == "BOOLEAN", "boolean")
         .when(kind == "BIGINT", "integer")
-        .when((kind == "DOUBLE") | kind.startswith("DECIMAL") | (kind == "FLOAT"), "number")
+        .when((kind == "DOUBLE") | kind.startswith("DECIMAL") | (kind == "FLOAT"), F.when(fraction == 0, "integer").otherwise("number"))
         .when(kind.startswith("ARRAY"), "array")
         .when(kind.startswith("OBJECT"), "object")
         .otherwise("null")
@@ -98,7 +101,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
 
     # a parsed object keeps its keys sorted at every depth and is written without white space
     message = F.to_json(F.struct(F.col("given").alias("arguments"), F.col("call_id").alias("id"), F.col("name"), F.col("content").alias("result")))
-    linked = own.join(answers, "key", "left").join(steps, "key", "left").join(errors, "key", "left")
+    message = F.regexp_replace(message, STRING_OR_WHOLE, "$1$2")
+    linked = own.join(answers.hint("shuffle_hash"), "key", "left").join(steps, "key", "left").join(errors, "key", "left")
     linked = linked.select("conv_id", "call_id", "step", "turn", F.coalesce("answered", F.lit(False)).alias("answered"), F.coalesce("errors", F.array().cast("array<string>")).alias("errors"), message.alias("message"))
     nameless = calls.filter(~named).select("conv_id", "call_id", F.lit(None).cast("int").alias("step"), "turn", F.lit(False).alias("answered"), F.array(F.lit("no id")).alias("errors"), F.lit(None).cast("string").alias("message"))
     return linked.unionByName(nameless)
