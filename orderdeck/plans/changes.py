@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderdeck.operators import catalog, changes, floor, lifecycle, orders, quality, sales, seeds
+from orderdeck.operators import catalog, changes, floor, lifecycle, line_edits, orders, quality, sales, seeds
 from orderdeck.operators.common import with_total
 from orderdeck.plans.reports import REPORT_END, REPORT_START
 from orderdeck.session import materialize, work_dir
@@ -235,7 +235,7 @@ def adjust_line_quantities_job(spark: SparkSession, root: str) -> DataFrame:
     """Replay line edits; publish the order lines with their final quantities."""
     out = work_dir(spark, "adjust_line_quantities")
     m = read_snapshot(spark, root)
-    outcomes, new_items = lifecycle.adjust_line_quantities(
+    outcomes, new_items = line_edits.adjust_line_quantities(
         scan_table(spark, root, "line_ops"), m.order_items, stage=_stager(out, "outcomes")
     )
     write_table(new_items, out, "order_items")
@@ -330,7 +330,7 @@ def refresh_snapshot(spark: SparkSession, root: str, out: str) -> DataFrame:
     publish("menu_items", menu)
 
     line_ops = scan_table(spark, root, "line_ops")
-    edits, lines = lifecycle.adjust_line_quantities(line_ops, m.order_items, stage=step("line_edits"))
+    edits, lines = line_edits.adjust_line_quantities(line_ops, m.order_items, stage=step("line_edits"))
     reject("line_ops", edits.filter(F.col("outcome") != "applied"), "outcome")
     priced = step("added_lines")(lifecycle.price_new_lines(line_ops, m.menu_items))
     reject("line_ops", priced.filter(F.col("reason").isNotNull()))

@@ -19,7 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderdeck.model import CHANGE_LOGS, OPERATIONAL
-from orderdeck.operators import catalog, changes, floor, lifecycle, orders, quality, sales
+from orderdeck.operators import catalog, changes, floor, lifecycle, line_edits, orders, quality, sales
 from orderdeck.sources.tables import read_snapshot
 
 T = dt.datetime
@@ -245,7 +245,7 @@ def test_line_edits(spark, m):
         {"seq": 4, "ts": ts, "op": "set", "line_id": 1, "quantity": 0},
         {"seq": 5, "ts": ts, "op": "set", "line_id": 77, "quantity": 3},
     ])
-    out, new_items = lifecycle.adjust_line_quantities(ops, m.order_items)
+    out, new_items = line_edits.adjust_line_quantities(ops, m.order_items)
     assert rows(out.orderBy("seq"), "outcome", "quantity_after") == [
         ("too_low", 2), ("applied", 5), ("applied", 3), ("invalid", 3), ("not_found", None),
     ]
