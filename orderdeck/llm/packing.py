@@ -2,8 +2,9 @@
 
 Each document becomes a vector of hashed byte grams, projected to three
 dimensions.  A Hilbert curve through that cube turns the position into one
-key, documents are range-partitioned and sorted by it, and each partition is
-filled into sequences along the curve, so a sequence holds similar documents.
+key.  The curve is cut into ranges of equal text bytes, however the long
+documents lie on it, and each range is sorted and filled into sequences, so a
+sequence holds similar documents.
 """
 
 from __future__ import annotations
@@ -16,15 +17,17 @@ from math import erf
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderdeck.llm.common import id_column, keep, restore_id, text_size
+from orderdeck.llm.common import id_column, keep, restore_id
 
 DIMENSIONS, BITS, BUCKETS, GRAM = 3, 10, 1024, 5
 PROJECTION = np.random.default_rng(7).choice([-1.0, 1.0], (BUCKETS, DIMENSIONS))
 NORMAL = np.array([(1 + erf(x / 2**0.5)) / 2 for x in np.linspace(-4, 4, 8001)])
 PARTITION_BYTES = 64 << 20
+#: Stretches of the curve whose bytes are summed up; one that fills several ranges is shared out among them.
+CELLS = 1 << 16
 #: Places of a leading order that are packed together.
 STRETCH = 512
 CACHE = 400_000
@@ -112,6 +115,26 @@ class WordTokenizer:
         return b"".join(map(known.__getitem__, words))
 
 
+def equal_ranges(placed: DataFrame, least: int, size: int = PARTITION_BYTES) -> DataFrame:
+    """Rows in partitions of about equal ``bytes``, in the order of ``part`` and ``key``.
+
+    There are at least ``least`` partitions, and more where they would hold over
+    ``size`` bytes.  Documents that share a stretch of the curve, such as many
+    copies of one text, may fill several partitions.
+    """
+    low, high, total = placed.agg(F.min("part"), F.max("part"), F.sum("bytes")).first()
+    low, high, total = low or 0, high or 0, total or 1
+    count = max(least, total // size)
+    along = (F.coalesce("part", F.lit(low)) - low + F.col("key") / (1 << DIMENSIONS * BITS)) / (high - low + 1)
+    rows = placed.withColumn("cell", F.least(F.floor(along * CELLS), F.lit(CELLS - 1)).cast("int"))
+    cells = rows.groupBy("cell").agg(F.sum("bytes").alias("held"))
+    # at most CELLS rows, at any size of the input
+    cells = F.broadcast(cells.withColumn("upto", F.sum("held").over(Window.orderBy("cell"))))
+    within = F.pmod(F.xxhash64("id", "row"), F.lit(1 << 20)) / (1 << 20)
+    place = F.floor((F.col("upto") - F.col("held") * (1 - within)) * count / total)
+    return rows.join(cells, "cell").repartitionById(count, F.least(place, F.lit(count - 1)).cast("int"))
+
+
 def pack(docs: DataFrame, tokenizer: str, *, length: int = 4096, end_id: int = 2, leading: str | None = None, stretch: int = STRETCH) -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``length`` tokens.
 
@@ -131,7 +154,6 @@ def pack(docs: DataFrame, tokenizer: str, *, length: int = 4096, end_id: int = 2
     A NULL or empty text is just the end id.  Rows without an id or with a
     repeated one are packed like any other.
     """
-    _, size = text_size(docs)
 
     def place(batches):
         for batch in batches:
@@ -178,8 +200,9 @@ def pack(docs: DataFrame, tokenizer: str, *, length: int = 4096, end_id: int = 2
 
     part = F.floor(F.col(leading) / stretch).cast("long") if leading else F.lit(0).cast("long")
     placed = docs.select(id_column().alias("id"), part.alias("part"), F.col("text").cast("string").alias("text")).mapInArrow(place, "id long, part long, key long, text string")
+    placed = placed.withColumn("bytes", F.coalesce(F.octet_length("text"), F.lit(0)) + 1).withColumn("row", F.monotonically_increasing_id())
     placed = keep(placed, "packing-placed")
-    partitions = max(docs.sparkSession.sparkContext.defaultParallelism, size // PARTITION_BYTES)
-    along = placed.repartitionByRange(partitions, "part", "key", "id").sortWithinPartitions("part", "key", "id").select("id", "text")
+    ranges = equal_ranges(placed, docs.sparkSession.sparkContext.defaultParallelism)
+    along = ranges.sortWithinPartitions("part", "key", "id").select("id", "text")
     out = along.mapInArrow(fill, "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
     return out.select(restore_id("id").alias("doc_id"), *out.columns[1:])

@@ -26,20 +26,27 @@ from pyspark.sql import functions as F
 from orderdeck.llm.common import id_column, text_key
 from orderdeck.llm.labelled import held_out, training_rows
 
-WORD, INSULT, THREAT, TARGET, OBJECT, SPEAKER, NOT, SAID = "word", "insult", "threat", "target", "object", "speaker", "not", "said"
+WORD, INSULT, THREAT, TARGET, OBJECT, SPEAKER, NOT, SAID, HELPER, AND, THING = "word", "insult", "threat", "target", "object", "speaker", "not", "said", "helper", "and", "a"
+PLAIN_SYMBOLS = (WORD, TARGET, OBJECT, SPEAKER, NOT, SAID, HELPER, AND, THING)
 #: Function words of the grammar in English, German, French and Spanish.
 SYMBOLS = {
     TARGET: "you your he she they her du ihr tu tú usted ustedes",
-    OBJECT: "him them dich dir euch toi te vous ti",
+    OBJECT: "him them dich dir euch toi te vous ti os",
     SPEAKER: "i i'll i'm i’ll i’m we we'll we're we’ll we’re ich wir je nous yo voy vamos",
     NOT: "not never no isn't aren't won't can't cannot don't doesn't didn't wouldn't couldn't nicht kein keine nie pas jamais nunca jamás",
     SAID: "said says wrote called quoted sagte schrieb nannte dit écrit dijo escribió",
-    THREAT: "kill murder strangle stab töten umbringen erwürgen tuer étrangler poignarder matar estrangular apuñalar",
+    HELPER: "will shall am going gonna to want wanna must swear promise just really personally soon find hunt werde werden muss jetzt vais veux allons quiero",
+    AND: "and und et y",
+    THING: "a an ein eine einen une una",
+    THREAT: "kill killing murder murdering strangle strangling stab stabbing shoot shooting töten töte umbringen erwürgen erwürge erstechen ersteche erschießen erschieße "
+    "tuer étrangler étrangle poignarder poignarde égorger égorge matar mataré estrangular estrangularé apuñalar apuñalaré",
 }
 FUNCTION_WORDS = {w: s for s, words in SYMBOLS.items() for w in words.split()}
 #: What can be said of a clause, with the weight that each match has before any label is seen.  A vowed threat decides alone.
 OUTPUTS = {"insult": 2.0, "aimed insult": 3.0, "denied insult": 0.5, "reported insult": 0.5, "threat": 1.0, "aimed threat": 3.0, "vowed threat": 12.0}
 CLAUSE = re.compile(r"[.!?;:\n]+")
+#: Spanish writes a pronoun and the verb before it as one word.
+JOINED = re.compile(r"\b(matar|estrangular|apuñalar)(te|os)\b")
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 #: Lengths of the stems that insults are learned by; compounds and inflected words need long ones.
 STEMS = (4, 5, 6, 7, 8)
@@ -56,7 +63,7 @@ def marker(triggers: set[str], mark: str, reach: int) -> Arcs:
     top = max(1, reach)
     for state in range(top + 1):
         then = state if not reach else max(0, state - 1)
-        for symbol in (WORD, TARGET, OBJECT, SPEAKER, NOT, SAID):
+        for symbol in PLAIN_SYMBOLS:
             arcs[state, symbol] = (top if symbol in triggers else then, symbol)
         for symbol in (INSULT, THREAT):
             for said in (symbol, f"denied {symbol}", f"reported {symbol}"):
@@ -76,18 +83,27 @@ MACHINE = compose(compose(marker({NOT}, "denied", 3), marker({SAID}, "reported",
 def aim_threats(said: list[str]) -> list[str]:
     """What the machine said of a clause, with threats whose target follows aimed too, and those of a speaker vowed.
 
-    "I think they kill weeds" has another subject between speaker and verb, so nobody vows anything.
+    Only helpers and objects may stand between a speaker and the verb: in "I
+    think the frost will kill them" nobody vows anything.  After "and", the
+    speaker goes on ("I will find you and kill you").  What somebody will shoot
+    you "a" copy of is no threat at all.
     """
     out, aimed = [], False
-    for x in reversed(said):
+    for k in range(len(said) - 1, -1, -1):
+        x = said[k]
         aimed = aimed or x in (TARGET, OBJECT)
+        if x.endswith(THREAT) and said[k + 1 : k + 2] in ([TARGET], [OBJECT]) and said[k + 2 : k + 3] == [THING]:
+            x = WORD
         out.append("aimed threat" if aimed and x == THREAT else x)
     out.reverse()
-    speaks = False
+    speaks = waits = False
     for k, x in enumerate(out):
-        speaks = x == SPEAKER or speaks and x != TARGET
         if speaks and x == "aimed threat":
             out[k] = "vowed threat"
+        elif x == SPEAKER or waits and x == AND:
+            speaks, waits = True, False
+        elif x not in (HELPER, OBJECT, THING):  # "voy a matar"
+            speaks, waits = False, speaks and x == TARGET
     return out
 
 
@@ -110,7 +126,7 @@ class Grammar:
     def matches(self, text: str) -> np.ndarray:
         """Total weight of the matches of each kind."""
         out = dict.fromkeys(OUTPUTS, 0.0)
-        text = text.lower()
+        text = JOINED.sub(r"\1 \2", text.lower())
         distinct = set(text.split())
         if len(self.seen) > CACHE:
             self.seen.clear()

@@ -68,13 +68,19 @@ def test_threats_count_wherever_their_target_stands(spark):
     found = lambda text: {k for k, n in zip(kinds, Grammar({}).matches(text), strict=True) if n}
     assert found("I will kill you") == found("Ich werde dich töten") == found("je vais te tuer") == {"vowed threat"}
     assert found("you they should kill") == found("this heat can kill you") == found("I think they kill weeds") == {"aimed threat"}
+    vows = ["I'm going to shoot you", "I am killing you tonight", "we will find you and kill you", "Ich erwürge dich", "je veux vous étrangler", "te voy a matar", "voy a matarte"]
+    assert [t for t in vows if "vowed threat" not in found(t)] == []
+    harmless = ["I think the frost will kill them", "We worry that smoking may kill you", "I asked the doctor whether it would kill him", "I hope you kill it", "Ich glaube, der Frost wird dich töten", "je crois que le gel va te tuer", "creo yo que el frío te va a matar"]
+    assert [t for t in harmless if "vowed threat" in found(t)] == []
+    assert found("I will shoot you a message") == set()
     assert found("kill the lights") == {"threat"}
     assert found("I won't kill you") == found("he said I will kill you") == set()
     docs, labels = sample(spark)
-    new = spark.createDataFrame([(9100, "I will kill you", 1.0), (9101, "I will call you", 1.0), (9102, "this heat can kill you", 1.0)], docs.schema)
+    new = [(9100, "I will kill you"), (9101, "I will call you"), (9102, "this heat can kill you"), (9103, "I'm going to shoot you"), (9104, "I think the frost will kill them")]
+    new = spark.createDataFrame([(*r, 1.0) for r in new], docs.schema)
     scores = {r.doc_id: r.score for r in score_toxicity(new, labels, docs).collect()}
-    assert scores[9101] < scores[9102] < 0.7 < scores[9100]
-    assert {r.doc_id for r in without_toxic(new, labels, docs).collect()} == {9101, 9102}
+    assert scores[9101] < scores[9102] == scores[9104] < 0.7 < scores[9100] == scores[9103]
+    assert {r.doc_id for r in without_toxic(new, labels, docs).collect()} == {9101, 9102, 9104}
     shared = spark.createDataFrame([(i, t, 1.0) for i in (7, None) for t in ("I will kill you", "I will call you")], docs.schema)
     assert sorted((r.doc_id or 0, r.text) for r in without_toxic(shared, labels, docs).collect()) == [(0, "I will call you"), (7, "I will call you")]
 

@@ -9,10 +9,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderdeck.llm.jobs import SOURCE_WEIGHTS
 from orderdeck.llm.mixing import in_mixed_order, mix, schedule, shares
-from orderdeck.llm.packing import hilbert_key, pack
+from orderdeck.llm.packing import equal_ranges, hilbert_key, pack
 
 
 @pytest.mark.parametrize("weights", [{"a": 1}, {"a": 0.5, "b": 0.3, None: 0.2}, {str(k): 1 + k % 7 for k in range(40)}, {"big": 1000, "x": 1, "y": 1}])
