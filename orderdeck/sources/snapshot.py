@@ -20,7 +20,6 @@ from orderdeck.sources.tables import Snapshot, scan_table, table_path
 MARKER = "_COMPLETE"
 
 
-
 def write_table(df: DataFrame, root: str, name: str) -> None:
     """Write one table as ``<root>/<name>.parquet``; fails if it already exists.
 
@@ -71,10 +70,11 @@ def insert_missing(table: DataFrame, rows: DataFrame, key: str) -> tuple[DataFra
     """
     from orderdeck.functions import fold_key
 
-    present = table.select(fold_key(key).alias("_k")).distinct().withColumn("_present", F.lit(True))
+    asked = F.broadcast(rows.withColumn("_k", fold_key(key)))
+    # only keys that are asked for are made distinct
+    present = table.select(fold_key(key).alias("_k")).join(asked, "_k", "left_semi").distinct().withColumn("_present", F.lit(True))
     flagged = (
-        F.broadcast(rows.withColumn("_k", fold_key(key)))
-        .join(present, "_k", "left")
+        asked.join(present, "_k", "left")
         .withColumn("inserted", F.col("_present").isNull())
         .drop("_k", "_present")
     )
