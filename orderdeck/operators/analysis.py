@@ -149,28 +149,50 @@ def cart_funnel(cart_events: DataFrame) -> DataFrame:
     )
 
 
-def find_set_meals(m: Snapshot, share: tuple[int, int] = (2, 10_000), least: int = 5) -> DataFrame:
+def find_set_meals(m: Snapshot, share: tuple[int, int] = (2, 10_000), least: int = 5, stage: Stage | None = None) -> DataFrame:
     """Sets of three or more menu items that guests often order together.
 
     ``(items, names, orders, menu_price)`` of every set that at least ``share``
     (a fraction) of all orders, and at least ``least``, contain.  Orders that are
-    cancelled or hold nothing from the menu do not count.
+    cancelled or hold nothing from the menu do not count.  ``stage``, if given,
+    receives the orders' items and what :func:`_linked_items` leaves of them,
+    which are each read several times.
     """
     menu = broadcast_if_small(m.menu_items.select(F.col("id").alias("item_id"), "name", "price"))
     orders = m.dine_orders.filter(not_cancelled()).select(F.col("id").alias("order_id"))
     baskets = m.order_items.select("order_id", "item_id").join(menu.select("item_id"), "item_id", "left_semi").join(orders, "order_id", "left_semi")
-    baskets = baskets.groupBy("order_id").agg(F.collect_set("item_id").alias("items")).select("items")
-    n = baskets.count()
-    enough = max(least, -(-n * share[0] // share[1]))
+    baskets = baskets.groupBy("order_id").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+    if stage is not None:
+        baskets = stage(baskets)
+    enough = max(least, -(-baskets.count() * share[0] // share[1]))
+    linked = _linked_items(baskets, enough)
+    if stage is not None:
+        linked = stage(linked)
+    n = linked.count()
     if n < enough:
-        enough = n + 1  # no set can be frequent
-    sets = FPGrowth(itemsCol="items", minSupport=min(1.0, (enough - 0.5) / max(n, 1))).fit(baskets).freqItemsets
+        linked = linked.filter("false")  # no set can be frequent
+    sets = FPGrowth(itemsCol="items", minSupport=min(1.0, (enough - 0.5) / max(n, 1))).fit(linked).freqItemsets
     sets = sets.filter((F.size("items") >= 3) & (F.col("freq") >= enough)).select(F.array_sort("items").alias("items"), F.col("freq").alias("orders"))
     parts = sets.select("items", "orders", F.explode("items").alias("item_id")).join(menu, "item_id")
     return parts.groupBy("items", "orders").agg(F.array_sort(F.collect_list(F.struct("item_id", "name"))).alias("n"), as_money_sum(F.sum("price")).alias("menu_price")).select(
         "items", F.col("n.name").alias("names"), "orders", "menu_price")
 
 
+def _linked_items(baskets: DataFrame, enough: int) -> DataFrame:
+    """``(items)`` of each order that can belong to a set of three or more found in ``enough`` orders.
+
+    In such a set every two items are a frequent pair, so an item stays only if
+    it forms frequent pairs with two others of its order.  Most orders have no
+    such items and need no search for sets.
+    """
+    each = baskets.filter(F.size("items") >= 3).select("order_id", "items", F.posexplode("items").alias("k", "a"))
+    pairs = each.select("order_id", "a", F.explode(F.expr("slice(items, k + 2, size(items))")).alias("b"))
+    frequent = pairs.groupBy("a", "b").count().filter(F.col("count") >= enough)
+    linked = pairs.join(frequent, ["a", "b"], "left_semi").select("order_id", F.explode(F.array("a", "b")).alias("item_id")).repartition("order_id")
+    linked = linked.groupBy("order_id", "item_id").count().filter("count >= 2")
+    return linked.groupBy("order_id").agg(F.collect_list("item_id").alias("items")).filter(F.size("items") >= 3).select("items")
+
+
 def forecast_item_demand(m: Snapshot, as_of: dt.date, days: int = 28, weeks: int = 8) -> DataFrame:
     """Units that each menu item will sell on each of the ``days`` after ``as_of``.
 

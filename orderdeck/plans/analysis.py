@@ -42,7 +42,8 @@ def cart_funnel_report(spark: SparkSession, root: str) -> DataFrame:
 
 def find_set_meals_report(spark: SparkSession, root: str) -> DataFrame:
     """Groups of three or more items that guests often order together."""
-    return analysis.find_set_meals(read_snapshot(spark, root))
+    stage = lambda df: materialize(df, work_dir(spark, "find_set_meals"))
+    return analysis.find_set_meals(read_snapshot(spark, root), stage=stage)
 
 
 def forecast_item_demand_report(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from itertools import combinations
 import duckdb
 import pytest
 
+from orderdeck.operators import analysis
 from orderdeck.operators import analysis_sql as S
 from orderdeck.plans import analysis as A
 from tests.compare import assert_same, duck
@@ -59,3 +60,11 @@ def test_forecast_beats_repeating_the_last_week(spark):
             AND w.day = f.sale_date::DATE - 7 * (1 + (f.sale_date::DATE - DATE '2024-11-01') // 7)::INT""").fetchone()
     assert A.FORECAST_AS_OF == dt.date(2024, 10, 31)
     assert error <= 0.9 * plain
+
+
+def test_only_orders_that_can_hold_a_set_are_searched(spark):
+    baskets = [[1, 2, 3, 9]] * 5 + [[1, 2, 3]] * 2 + [[1, 2, 4], [4, 5, 6], [1, 2], [7]]
+    rows = spark.createDataFrame(list(enumerate(baskets)), "order_id long, items array<long>")
+    left = sorted(sorted(r["items"]) for r in analysis._linked_items(rows, 6).collect())
+    assert left == [[1, 2, 3]] * 7
+    assert analysis._linked_items(rows, 9).count() == 0
