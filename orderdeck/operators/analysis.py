@@ -44,9 +44,10 @@ def service_times(m: Snapshot, commands: DataFrame, stage: Stage | None = None)
     that apply.  Waits without a known beginning, or below zero, are left out.
     ``p90_minutes`` is the smallest wait that nine in ten do not exceed: counts
     by second find the second that holds it, and only its waits are ranked.
-    ``stage``, if given, receives the waits, which are read twice.
+    ``stage``, if given, receives the commands with their orders' statuses and
+    the waits, which are read several times.
     """
-    outcomes, _ = apply_status_commands(commands, m.dine_orders)
+    outcomes, _ = apply_status_commands(commands, m.dine_orders, stage=stage)
     steps = outcomes.filter((F.col("outcome") == "applied") & F.col("target").isin("preparing", "ready", "served")).select("seq", "order_id", "target")
     at = lambda step: F.max(F.when(F.col("target") == step, F.col("ts"))).alias(step)
     reached = steps.join(dedupe_seq(commands).select("seq", "ts"), "seq").groupBy("order_id").agg(at("preparing"), at("ready"), at("served"))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderdeck.operators import analysis
-from orderdeck.session import materialize, work_dir
+from orderdeck.session import materialize, shuffles_for, work_dir
 from orderdeck.sources.tables import read_snapshot, scan_table
 
 #: Last day whose orders the standard demand forecast may use.
@@ -22,7 +22,9 @@ def account_retention_report(spark: SparkSession, root: str) -> DataFrame:
 def service_times_report(spark: SparkSession, root: str) -> DataFrame:
     """Waiting times of orders by step and hour of day."""
     stage = lambda df: materialize(df, work_dir(spark, "service_times"))
-    return analysis.service_times(read_snapshot(spark, root), scan_table(spark, root, "status_commands"), stage=stage)
+    m = read_snapshot(spark, root)
+    with shuffles_for(m.dine_orders):
+        return stage(analysis.service_times(m, scan_table(spark, root, "status_commands"), stage=stage))
 
 
 def audit_line_prices_report(spark: SparkSession, root: str) -> DataFrame:
