quality_classifier: take the distinct words of many texts apart at once

Symptom: Scoring the quality of documents took 1264 CPU seconds per GB, nearly all of it in Python.
Evidence: The scoring stage took 625 task seconds with 8 s of JVM CPU; a checksum was computed in a Python loop for every three bytes of every new word, and each task began with an empty cache of words.
Fix: Texts are cut into words with Arrow and numpy, a few megabytes at a time, and the n-grams of all distinct words of one length are hashed together. The cache of words is gone; scores are the same to the last bit on 11,000 texts compared.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1067 -> 206 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 84 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8194 -> 926 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 195 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 670 -> 152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 58 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,7 +8,9 @@ bounded sample of labelled documents.
 
 from __future__ import annotations
 
-from itertools import chain
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain, pairwise
 from zlib import crc32
 
 import numpy as np
@@ -16,44 +18,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderdeck.llm.common import split_by
 from orderdeck.llm.labelled import held_out, training_rows
+from orderdeck.llm.words import WHITE, byte_table, slices, split_words, text_buffer
 
 BUCKETS, SIZE = 1 << 17, 8
 #: Bucket of a word that follows itself, whatever the word.
 AGAIN = 0
-#: Words, and feature buckets of words, that are remembered at most.
-CACHE, CACHE_BUCKETS = 400_000, 8_000_000
+#: A checksum of three bytes is the XOR of a part for each: by place, the part of every byte value.  The first also holds what all share.
+PLACES = np.array([[crc32(bytes(k) + bytes([b]) + bytes(2 - k), 3) for b in range(256)] for k in range(3)], np.uint32)
+PLACES[1:] ^= PLACES[0, 0]
 
 
-class Subwords:
-    """Feature buckets of words, remembered up to a bound."""
+def subwords(words: list[bytes]) -> np.ndarray:
+    """Buckets of words of one length, a row for each: the word itself, then its n-grams of three bytes with its ends marked.
 
-    def __init__(self):
-        self.index: dict[bytes, int] = {}
-        self.buckets: list[np.ndarray] = []
-        self.held = self.emptied = 0
+    Text without spaces is one word, so all of it counts.
+    """
+    marked = np.frombuffer(b"".join(b"<%b>" % w for w in words), np.uint8).reshape(len(words), -1)
+    grams = PLACES[0][marked[:, :-2]] ^ PLACES[1][marked[:, 1:-1]] ^ PLACES[2][marked[:, 2:]]
+    whole = np.fromiter(map(crc32, words), np.uint32, len(words))
+    return np.column_stack([whole, grams]) % (BUCKETS - 1) + 1
+
+
+@dataclass
+class Vocabulary:
+    """The distinct words of several texts, and which of them each text holds in turn."""
 
-    def look_up(self, words: list[bytes]) -> np.ndarray:
-        if len(self.index) > CACHE or self.held > CACHE_BUCKETS:
-            self.index.clear()
-            self.buckets.clear()
-            self.held = 0
-            self.emptied += 1
-        for w in set(words).difference(self.index):
-            self.index[w] = len(self.buckets)
-            self.buckets.append(self.of(w))
-            self.held += len(self.buckets[-1])
-        return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+    words: np.ndarray
+    #: Number in ``words`` of every word of the texts.
+    codes: np.ndarray
+    #: Where each text begins in ``codes``, with the end of the last.
+    first: np.ndarray
 
-    @staticmethod
-    def of(word: bytes) -> np.ndarray:
-        """The word itself, then its n-grams of three bytes with its ends marked.
+    @classmethod
+    def of(cls, texts: pa.Array) -> Vocabulary:
+        data, ends = text_buffer(texts)
+        cut = split_words(data, ends, byte_table(WHITE))
+        coded = cut.words.dictionary_encode()
+        return cls(coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False), coded.indices.to_numpy(), cut.first)
 
-        Text without spaces is one word, so all of it counts.
-        """
-        marked = b"<" + word + b">"
-        grams = (crc32(marked[k : k + 3], 3) for k in range(len(marked) - 2))
-        return np.fromiter(chain([crc32(word)], grams), np.int64) % (BUCKETS - 1) + 1
+    def buckets(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers of the words of each length, with their :func:`subwords`."""
+        for _, at in split_by(np.fromiter(map(len, self.words), np.int64, len(self.words))):
+            yield at, subwords(self.words[at].tolist())
 
 
 def pairs(heads: np.ndarray) -> np.ndarray:
@@ -91,16 +99,17 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 4000) -> tuple[np.ndarra
     """Train on at most ``most`` labelled documents that are not held out; whole texts."""
 
     def count(batches):
-        words = Subwords()
-        for batch in batches:
+        for part in chain.from_iterable(map(slices, batches)):
+            held = Vocabulary.of(part["text"])
+            own = dict(chain.from_iterable(zip(at.tolist(), rows) for at, rows in held.buckets()))
             ids, shares = [], []
-            for text in batch["text"].to_pylist():
-                at = words.look_up(text.encode().split())
-                all_ids = np.concatenate([*(words.buckets[k] for k in at), pairs(np.array([words.buckets[k][0] for k in at], np.int64))]) if len(at) else np.array([AGAIN])
+            for begin, end in pairwise(held.first):
+                words = [own[k] for k in held.codes[begin:end].tolist()]
+                all_ids = np.concatenate([*words, pairs(np.array([w[0] for w in words], np.int64))]) if words else np.array([AGAIN])
                 kinds, times = np.unique(all_ids, return_counts=True)
                 ids.append(kinds.astype(np.int32).tobytes())
                 shares.append((times / len(all_ids)).astype(np.float32).tobytes())
-            yield pa.record_batch({"ids": pa.array(ids, pa.binary()), "shares": pa.array(shares, pa.binary()), "label": batch["label"]})
+            yield pa.record_batch({"ids": pa.array(ids, pa.binary()), "shares": pa.array(shares, pa.binary()), "label": part["label"]})
 
     sample = training_rows(docs, labels, "quality", most).mapInArrow(count, "ids binary, shares binary, label int")
     rows = [(np.frombuffer(r[0], np.int32), np.frombuffer(r[1], np.float32), r[2]) for r in sample.toLocalIterator()]
@@ -116,24 +125,21 @@ def score_quality(docs: DataFrame, labels: DataFrame, most: int = 4000) -> DataF
     parts, constant = fit(docs, labels, most)
 
     def score(batches):
-        words, sums, emptied = Subwords(), np.zeros((0, 3)), 0
-        for batch in batches:
+        for part in chain.from_iterable(map(slices, batches)):
+            held = Vocabulary.of(part["text"])
+            sums, heads, sizes = np.zeros(len(held.words)), np.zeros(len(held.words), np.int64), np.zeros(len(held.words), np.int64)
+            for at, rows in held.buckets():
+                sums[at], heads[at], sizes[at] = parts[rows].sum(axis=1), rows[:, 0], rows.shape[1]
+            own, sizes, linked = sums[held.codes], sizes[held.codes], parts[pairs(heads[held.codes])]
             scores = []
-            for text in batch["text"].to_pylist():
-                at = words.look_up((text or "").encode().split())
-                if words.emptied != emptied:
-                    sums, emptied = sums[:0], words.emptied
-                if len(words.buckets) > len(sums):
-                    new = [(parts[b].sum(), len(b), b[0]) for b in words.buckets[len(sums) :]]
-                    sums = np.concatenate([sums, new])
-                if not len(at):
+            for begin, end in pairwise(held.first.tolist()):
+                if begin == end:
                     scores.append(float(parts[AGAIN]) + constant)
                     continue
-                own = sums[at]
-                total = own[:, 0].sum() + parts[pairs(own[:, 2].astype(np.int64))].sum()
-                scores.append(total / (own[:, 1].sum() + len(at) - 1) + constant)
+                total = own[begin:end].sum() + linked[begin : end - 1].sum()
+                scores.append(total / (sizes[begin:end].sum() + end - begin - 1) + constant)
             chance = 1 / (1 + np.exp(-np.clip(np.array(scores, float), -60, 60)))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": chance})
+            yield pa.record_batch({"doc_id": part["doc_id"], "score": chance})
 
     out = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(score, "doc_id long, score double")
     return out.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

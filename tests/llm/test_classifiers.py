@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 import random
+from math import exp
+from zlib import crc32
 
-from orderdeck.llm.quality import score_quality
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from orderdeck.llm.quality import AGAIN, BUCKETS, Vocabulary, fit, pairs, score_quality
 from orderdeck.llm.toxicity import Grammar, MACHINE, OUTPUTS, score_toxicity, without_toxic
 
 
@@ -62,6 +68,35 @@ def test_text_without_spaces_is_read_to_its_end(spark):
     assert len(held) > 80 and sum(r.predicted == r.doc_id % 2 for r in held) / len(held) > 0.95
 
 
+def buckets_of(word):
+    """The word's checksum and those of its n-grams, one by one."""
+    marked = b"<" + word + b">"
+    return [x % (BUCKETS - 1) + 1 for x in (crc32(word), *(crc32(marked[k : k + 3], 3) for k in range(len(word))))]
+
+
+def test_each_distinct_word_is_taken_apart_once():
+    held = Vocabulary.of(pa.array(["to be or not to be", None, "", " \n", "é 天地人 to", "be"]))
+    assert held.words.tolist() == [w.encode() for w in "to be or not é 天地人".split()]
+    assert held.codes.tolist() == [0, 1, 2, 3, 0, 1, 4, 5, 0, 1] and held.first.tolist() == [0, 6, 6, 6, 6, 9, 10]
+    taken = [(k, row.tolist()) for at, rows in held.buckets() for k, row in zip(at, rows, strict=True)]
+    assert sorted(taken) == [(k, buckets_of(w)) for k, w in enumerate(held.words)]
+
+
+def test_quality_is_the_mean_over_words_their_ngrams_and_pairs(spark):
+    docs, labels = sample(spark)
+    # made-up odd texts: none, blank, repeated words and rows, other white space, one long word
+    odd = [(1, None), (1, ""), (2, " \t\n"), (None, "a"), (3, "a a a b"), (3, "a a a b"), (4, " é\u00a0ü\x0b天地人 <> "), (5, "x" * 3000)]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(odd, "doc_id long, text string"))
+    parts, constant = fit(docs, labels)
+    rows = docs.collect()
+    scored = score_quality(docs, labels).collect()
+    assert [r.doc_id for r in scored] == [r.doc_id for r in rows]
+    for row, found in zip(rows, scored, strict=True):
+        words = [buckets_of(w) for w in (row.text or "").encode().split()]
+        held = [b for w in words for b in w] + pairs(np.array([w[0] for w in words], np.int64)).tolist() or [AGAIN]
+        assert found.score == pytest.approx(1 / (1 + exp(-parts[held].mean(dtype=float) - constant)), abs=1e-6)
+
+
 def test_threats_count_wherever_their_target_stands(spark):
     # made-up threats and harmless sentences
     kinds = list(OUTPUTS)
