toxicity: take apart only words that begin like an insult or a threat

Symptom: Scoring the toxicity of documents took 557 CPU seconds per GB, 502 of them in Python.
Evidence: A profile showed half the time going into cutting signs and stems off every new word, though most words can be neither an insult nor a threat; texts with one match then had all their clauses read by the grammar.
Fix: Words whose first four letters begin no known insult or threat are passed over, and only clauses that hold a possible match are read. Matches are equal on 26,000 texts compared.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 613 -> 322 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 35 -> 12 s, peak JVM execution memory of a task 44 -> 44 MB; at 6 GB of input CPU 3842 -> 1431 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 18.18 GB, longest task 79 -> 26 s, peak JVM execution memory of a task 39 -> 39 MB; with hot keys, at 0.6 GB of input CPU 282 -> 244 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 39 -> 39 MB.

@@ -46,7 +46,8 @@ FUNCTION_WORDS = {w: s for s, words in SYMBOLS.items() for w in words.split()}
 OUTPUTS = {"insult": 2.0, "aimed insult": 3.0, "denied insult": 0.5, "reported insult": 0.5, "threat": 1.0, "aimed threat": 3.0, "vowed threat": 12.0}
 CLAUSE = re.compile(r"[.!?;:\n]+")
 #: Spanish writes a pronoun and the verb before it as one word.
-JOINED = re.compile(r"\b(matar|estrangular|apuñalar)(te|os)\b")
+JOINING = ("matar", "estrangular", "apuñalar")
+JOINED = re.compile(rf"\b({'|'.join(JOINING)})(te|os)\b")
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 #: Lengths of the stems that insults are learned by; compounds and inflected words need long ones.
 STEMS = (4, 5, 6, 7, 8)
@@ -112,6 +113,8 @@ class Grammar:
 
     def __init__(self, insults: dict[str, float]):
         self.insults = insults
+        #: How insults and threats begin; any other word is passed over without being taken apart.
+        self.starts = {name[: STEMS[0]] for name in [*insults, *SYMBOLS[THREAT].split()]}
         self.seen: dict[str, tuple[str, float, str, list[str]]] = {}
 
     def symbol(self, raw: str) -> tuple[str, float, str, list[str]]:
@@ -123,21 +126,33 @@ class Grammar:
         weight = max(self.insults.get(k, 0.0) for k in names)
         return INSULT if weight else WORD, weight, word, [k for k in names if k + SEVERAL in self.insults]
 
-    def matches(self, text: str) -> np.ndarray:
-        """Total weight of the matches of each kind."""
-        out = dict.fromkeys(OUTPUTS, 0.0)
-        text = JOINED.sub(r"\1 \2", text.lower())
-        distinct = set(text.split())
+    def suspects(self, words: list[str]) -> set[str]:
+        """The distinct words that begin like an insult or a threat, or have a sign there that hides how they begin."""
+        return {raw for raw in words if (start := raw[: STEMS[0]]) in self.starts or not start.isalnum()}
+
+    def look_up(self, words: set[str]) -> list[tuple[str, float, str, list[str]]]:
+        """What :meth:`symbol` says of the words, remembered for later texts."""
         if len(self.seen) > CACHE:
             self.seen.clear()
-        for raw in distinct.difference(self.seen):
+        for raw in words.difference(self.seen):
             self.seen[raw] = self.symbol(raw)
-        found = [self.seen[raw] for raw in distinct]
+        return [self.seen[raw] for raw in words]
+
+    def matches(self, text: str) -> np.ndarray:
+        """Total weight of the matches of each kind."""
+        out = dict.fromkeys(OUTPUTS, 0.0)
+        text = text.lower()
+        if any(verb in text for verb in JOINING):
+            text = JOINED.sub(r"\1 \2", text)
+        found = self.look_up(self.suspects(text.split()))
         held = Counter(stem for stems in {word: stems for _, _, word, stems in found if stems}.values() for stem in stems)
         if any(n > 1 for n in held.values()) or any(symbol in (INSULT, THREAT) for symbol, *_ in found):
             for clause in CLAUSE.split(text):
+                words = clause.split()
+                if not any(stems or symbol in (INSULT, THREAT) for symbol, _, _, stems in self.look_up(self.suspects(words))):
+                    continue
                 state, line = 0, []
-                for raw in clause.split():
+                for raw in words:
                     symbol, weight, _, stems = self.seen.get(raw) or self.symbol(raw)
                     if stems:
                         weight = max(weight, *(self.insults[k + SEVERAL] for k in stems if held[k] > 1), 0.0)

@@ -126,3 +126,16 @@ def test_stem_that_insults_only_beside_others():
     assert not grammar.matches("a grubby path, a grubby field. Grubby!").any()
     assert grammar.matches("a grubby path and a grubbling.").any()
     assert not grammar.matches("").any()
+
+
+def test_only_words_that_begin_like_an_insult_or_threat_are_taken_apart():
+    # made-up insults, one shorter than a stem, also behind signs and among clauses that hold none
+    grammar = Grammar({"grobnik": 2.0, "snurf*": 1.0, "zib": 1.0})
+    kinds = list(OUTPUTS)
+    found = lambda text: {k: round(float(np.expm1(n)), 6) for k, n in zip(kinds, grammar.matches(text), strict=True) if n}
+    assert found("a long walk through quiet fields. nothing else happened there") == {} and "fields." not in grammar.seen
+    assert found("quiet fields. You GROBNIK! more fields") == {"aimed insult": 2.0}
+    assert found("«grobnik» _snurfing_ 'zib' zibs") == {"insult": 4.0}
+    assert found("quiet.grobnik") == {} and found("quiet.grobnik zib") == {"insult": 3.0}
+    assert found("  \n ") == found("") == found("... -- _") == {}
+    assert "quiet" not in grammar.seen and "fields" not in grammar.seen
